@@ -213,3 +213,13 @@ def latest_per_key_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
     kept = staged.where(F.col("reason").isNull()).select("message_id", *_KEY, "arrival_ts").distinct()
     best = latest_per_key(kept, ["topic", "message_id"], count_as="sends")
     return best.select("topic", "message_id", "partition", "offset", "arrival_ts", "sends")
+
+
+# One row per distinct record of the four dumps (DuckDB, dumps registered as views).
+READ_MESSAGE_FRAMES_SQL = """
+SELECT DISTINCT value, topic, "partition", "offset", arrival_ts
+FROM (
+    SELECT * FROM rx_msgs UNION ALL SELECT * FROM disp_msgs
+    UNION ALL SELECT * FROM rx_ack_msgs UNION ALL SELECT * FROM disp_ack_msgs
+)
+"""

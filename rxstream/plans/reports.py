@@ -227,14 +227,17 @@ def sender_application_variants(spark: SparkSession, dumps_dir: str) -> DataFram
     return names.select(fold_name(F.col("name")).alias("norm"), "name", "frames")
 
 
-@F.pandas_udf("string")
-def fold_name(names):
-    """NFKC compatibility folding, trimming and upper-casing of names."""
+def _fold(names):
     import unicodedata
 
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())
 
 
+def fold_name(names: Column) -> Column:
+    """NFKC compatibility folding, trimming and upper-casing of names (a vectorised pandas function)."""
+    return F.pandas_udf(_fold, "string")(names)
+
+
 # --------------------------------------------------------------------------- traffic
 
 
@@ -472,3 +475,35 @@ def heavy_hitter_drug_codes(spark: SparkSession, dumps_dir: str, share: float =
     counts = coded.groupBy("drug_code").agg(F.count(F.lit(1)).alias("entries_est"))
     total = counts.select(F.sum("entries_est")).scalar()
     return counts.where(F.col("entries_est") >= F.lit(share) * total)
+
+
+# Positions held more than once, with their number of rows (DuckDB, dumps registered as views).
+REPLAYED_FRAMES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM (
+    SELECT topic, "partition", "offset" FROM rx_msgs UNION ALL SELECT topic, "partition", "offset" FROM disp_msgs
+    UNION ALL SELECT topic, "partition", "offset" FROM rx_ack_msgs
+    UNION ALL SELECT topic, "partition", "offset" FROM disp_ack_msgs
+)
+GROUP BY 1, 2, 3
+HAVING count(*) > 1
+"""
+
+# Runs of missing offsets between consecutive held offsets of each topic partition (DuckDB).
+OFFSET_GAPS_SQL = """
+WITH held AS (
+    SELECT DISTINCT topic, "partition", "offset" FROM (
+        SELECT topic, "partition", "offset" FROM rx_msgs UNION ALL SELECT topic, "partition", "offset" FROM disp_msgs
+        UNION ALL SELECT topic, "partition", "offset" FROM rx_ack_msgs
+        UNION ALL SELECT topic, "partition", "offset" FROM disp_ack_msgs
+    )
+), prev AS (
+    SELECT topic, "partition", "offset",
+           lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_offset
+    FROM held
+)
+SELECT topic, "partition", prev_offset + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev_offset - 1 AS missing
+FROM prev
+WHERE "offset" - prev_offset > 1
+"""

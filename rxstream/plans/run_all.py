@@ -1,0 +1,77 @@
+"""Run all six jobs over a folder of dumps and report what each kept and quarantined."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxstream.plans import dumps as dp
+from rxstream.plans import loaders as ld
+from rxstream.plans.tables import FACILITY_TOPICS
+from rxstream.session import checkpoint_root
+from rxstream.sinks.tables import append_batch, topic_folder_batch, upsert_table
+
+# Each job with the dump it reads.
+JOB_DUMPS = {
+    "load_prescriptions": dp.PRESCRIPTIONS,
+    "load_dispensations": dp.DISPENSATIONS,
+    "load_prescription_acks": dp.PRESCRIPTION_ACKS,
+    "load_dispensation_acks": dp.DISPENSATION_ACKS,
+    "route_prescriptions": dp.PRESCRIPTIONS,
+    "route_prescription_acks": dp.PRESCRIPTION_ACKS,
+}
+
+
+def run_all_jobs(spark: SparkSession, dumps_dir: str, target: str | None = None, run_id: int = 0) -> DataFrame:
+    """Write the four tables, the facility topic folders and one quarantine table; report per job.
+
+    Tables go to ``<target>/<table>`` (upserted tables as version ``run_id``),
+    routed payloads to ``<target>/facility_topics/topic=<name>``, rejected
+    frames to ``<target>/quarantine/job=<job>``.  Each job writes only its own
+    outputs, so a failed job can be re-run alone; re-running with the same
+    ``run_id`` rewrites the same outputs.  The report counts the rows each
+    job's output holds and the distinct frames it quarantined.
+    """
+    import uuid
+
+    if target is None:
+        target = f"{checkpoint_root(spark)}/run-all-{uuid.uuid4().hex}"
+    report = []
+    for job in ld.jobs(dp.DUMP_RUN_TIME):
+        frames = dp.frames(spark, dumps_dir, JOB_DUMPS[job.name])
+        rows = job.rows(frames)
+        issues = job.issues(frames)
+        if job.key:
+            upsert_table(spark, rows, f"{target}/{job.target}", [job.key], run_id)
+        elif job.target == FACILITY_TOPICS:
+            topic_folder_batch(rows, f"{target}/{FACILITY_TOPICS}/{job.name}", run_id)
+        else:
+            append_batch(rows, f"{target}/{job.target}", run_id)
+        append_batch(issues.select(F.lit(job.name).alias("job"), "*"), f"{target}/quarantine/job={job.name}", run_id)
+        report.append((job.name, job.target, rows, issues))
+    out = None
+    for name, tgt, rows, issues in report:
+        part = _written_counts(spark, target, name, tgt, run_id)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _written_counts(spark: SparkSession, target: str, name: str, tgt: str, run_id: int) -> DataFrame:
+    from rxstream.sinks.tables import version_path
+
+    if tgt == FACILITY_TOPICS:
+        rows = spark.read.parquet(f"{target}/{FACILITY_TOPICS}/{name}")
+    elif name.startswith("load_") and tgt != "prescription_new":
+        rows = spark.read.parquet(version_path(f"{target}/{tgt}", run_id))
+    else:
+        rows = spark.read.parquet(f"{target}/{tgt}/batch={run_id}")
+    issues = spark.read.parquet(f"{target}/quarantine/job={name}/batch={run_id}")
+    marks = rows.select(F.lit(1).alias("_a"), F.lit(0).alias("_q")).unionByName(
+        issues.select(F.lit(0).alias("_a"), F.lit(1).alias("_q"))
+    )
+    return marks.agg(
+        F.lit(name).alias("job"),
+        F.lit(tgt).alias("target"),
+        F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("accepted"),
+        F.coalesce(F.sum("_q"), F.lit(0)).cast("bigint").alias("quarantined"),
+    )
