@@ -79,7 +79,7 @@ def upsert_table(spark: SparkSession, rows: DataFrame, root: str, key: Sequence[
 def merge_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """``old`` with every row whose key occurs in ``new`` replaced by the new row."""
     cols = new.columns
-    kept = old.select(*cols).join(new.select(*key), list(key), "left_anti")
+    kept = old.select(*cols).join(new.select(*key), list(key), "left_anti").select(*cols)
     return kept.unionByName(new.select(*cols))
 
 
