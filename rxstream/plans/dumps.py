@@ -35,12 +35,22 @@ def dump_path(dumps_dir: str, name: str) -> str:
 
 
 def frames(spark: SparkSession, dumps_dir: str, *names: str) -> DataFrame:
-    """Message frames of the named dumps, unioned (copies kept)."""
+    """Message frames of the named dumps, unioned (copies kept).
+
+    Parsing is the heavy step and runs in the scan's tasks.  A dump written as
+    one large row group gives a single input split, so one core would parse
+    everything; when the input has fewer splits than the session has cores,
+    the frames are first spread round-robin.  Inputs with many splits (any
+    sizeable dump) are read as they are, without a shuffle.
+    """
     prepare_session(spark)
     out = None
     for name in names:
         df = read_frames(spark, dump_path(dumps_dir, name))
         out = df if out is None else out.unionByName(df)
+    cores = spark.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
     return out
 
 
