@@ -217,6 +217,8 @@ def _stage_acks(frames: DataFrame, table: TableSpec) -> DataFrame:
         *table.column_names,
         "hmis_code",
         "ref_text",
+        (~F.col("_ts_missing") & F.col("_ts").isNull()).alias("bad_time"),
+        (~F.col("_ref_missing") & F.col("_ref").isNull()).alias("bad_ref"),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("issue_value"),
     )
@@ -225,7 +227,9 @@ def _stage_acks(frames: DataFrame, table: TableSpec) -> DataFrame:
 def stage_prescription_acks(frames: DataFrame) -> DataFrame:
     """Prescription acknowledgements flattened into ``prescription_ack`` columns with a reason.
 
-    Also carries ``hmis_code`` (facility of the acknowledged message) and ``ref_text``.
+    Also carries ``hmis_code`` (facility of the acknowledged message), ``ref_text``, and
+    ``bad_time`` / ``bad_ref``: whether the time or the referenced id is present but invalid,
+    whatever the first reason.
     """
     return _stage_acks(frames, PRESCRIPTION_ACK)
 

@@ -194,8 +194,8 @@ def check_constraints_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
     before any value reaches the table.
     """
     staged = ld.stage_prescription_acks(dp.frames(spark, dumps_dir, *dp.ACK_TOPICS))
-    excluded = [ld.MALFORMED, ld.INVALID_TIMESTAMP, ld.INVALID_UUID]
-    kept = staged.where(F.col("reason").isNull() | ~F.col("reason").isin(*excluded))
+    parsed = F.coalesce(F.col("reason") != ld.MALFORMED, F.lit(True))
+    kept = staged.where(parsed & ~F.col("bad_time") & ~F.col("bad_ref"))
     return check_constraints(kept, PRESCRIPTION_ACK, _KEY).distinct()
 
 
