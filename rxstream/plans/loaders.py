@@ -6,8 +6,8 @@ Every job is the same three steps, declared once per topic:
    table's columns plus a ``reason`` (the first rule the frame breaks, NULL
    when it loads).  Staging is narrow: no shuffle.
 2. **policy** -- decide what a reason does.  ``on_error="quarantine"``
-   drops the frame and reports it; ``on_error=None`` behaves as the original
-   jobs did: some reasons are skipped silently and the rest stop the job
+   drops the frame and reports it; ``on_error=None`` is the fail-fast
+   policy: some reasons are skipped silently and the rest stop the job
    with an error naming the reason and the frame's position.
 3. **reduce** -- the append loader and the routers keep every distinct frame;
    the upsert loaders keep the last arrival per ``message_id``.

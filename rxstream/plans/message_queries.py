@@ -2,8 +2,8 @@
 
 Each function takes ``(spark, dumps_dir)`` and returns a DataFrame; nothing
 is collected.  The loaders and routers run with quarantine unless their name
-ends in ``_strict``, which behaves as the original jobs did and fails on the
-first unloadable message.  Every result holds one row per *distinct* frame:
+ends in ``_strict``, which use the fail-fast policy and stop on the first
+unloadable message.  Every result holds one row per *distinct* frame:
 copies of a record exported twice count once.
 """
 
