@@ -33,8 +33,8 @@ FREQUENT_PAIR = 1e-4
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Tokens that a task looks at together, and that a shard should hold.
-CHUNK_TOKENS = 1 << 21
-SHARD_TOKENS = 1 << 22
+CHUNK_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 21
 
 RARE = np.uint64(1 << 63)
 PAIR_COLUMNS = ["before", *(f"with_{r}" for r in range(1, DISCOUNTED + 2)), "higher", "mass", "word", "held"]
