@@ -6,7 +6,8 @@ output column:
 
 * text: a missing field, an object or an array reads as ``''``; a JSON
   ``null`` reads as the string ``'null'``; other scalars read as their text
-  (decimals as the shortest double text, so ``1.0`` stays ``"1.0"``);
+  (decimals as the shortest double text, so ``1.0`` stays ``"1.0"``, but whole
+  numbers beyond 64 bits with all their digits);
 * nullable text: as text, but missing and JSON ``null`` give SQL ``NULL``;
 * integer: numbers and numeric strings (even padded) truncate toward zero,
   ``true`` is 1, anything else -- including values beyond 32 bits -- is 0;
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 _JSON_WS = r"[ \t\r\n]"
 
 BLANK_BODY = rf"\A{_JSON_WS}*\z"
-ENDS_WITH_BRACKET = rf"\]{_JSON_WS}*\z"
+# Shapes of whole numbers with 19 digits or more.
+_LONG_INTEGER = r"\ADECIMAL\((19|[23]\d),0\)"
 _FIRST_CHAR = rf"\A{_JSON_WS}*(.)"
 
 
@@ -68,6 +70,7 @@ def as_text(v: Column, shape: Column | None = None) -> Column:
         F.when(v.isNull(), F.lit(""))
         .when(F.is_variant_null(v), F.lit("null"))
         .when(shape.startswith("OBJECT") | shape.startswith("ARRAY"), F.lit(""))
+        .when(shape.rlike(_LONG_INTEGER), F.try_variant_get(v, "$", "string"))
         .when(shape.startswith("DECIMAL"), F.try_variant_get(v, "$", "double").cast("string"))
         .otherwise(F.try_variant_get(v, "$", "string"))
     )

@@ -6,37 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxstream.functions.json_rules import body_kind, is_blank
-from rxstream.functions.json_rules import ENDS_WITH_BRACKET
 
 _WRAPPED = "_wrapped"
 
+# Stands after the body when it is parsed; no sender writes it.
+END_MARK = "end-of-body:6f1d0c52e7a94b38"
+
 
 def with_document(frames: DataFrame) -> DataFrame:
     """Add ``doc``: the parsed body as a variant, NULL when the body is not JSON.
 
     ``try_parse_json`` alone stops at the end of the first JSON value and
     ignores what follows, so ``{"a":1} xyz`` would pass.  The body is therefore
-    parsed inside a one-element array: trailing text either breaks the array or
-    adds a second element.  Only a body whose last significant character is
-    ``]`` can still hide trailing text (the array closes early), so those few
-    bodies get a second parse inside an object.  A blank body reads as ``{}``.
+    parsed as the first of two array elements, the second being a fixed mark:
+    whatever trails the body breaks the array, adds an element or hides the
+    mark.  A blank body reads as ``{}``.
 
     The parse sits in its own projection and ``doc`` comes out of a generator,
     which the optimizer never inlines into later filters; so a ``where`` on a
     field of ``doc`` does not repeat the parse.
     """
     value = F.col("value")
-    wrapped = frames.select("*", F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).alias(_WRAPPED))
+    marked = F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]'))
+    wrapped = frames.select("*", F.try_parse_json(marked).alias(_WRAPPED))
     w = F.col(_WRAPPED)
-    first = F.try_variant_get(w, "$[0]", "variant")
-    single = first.isNotNull() & F.try_variant_get(w, "$[1]", "variant").isNull()
-    bracket_safe = (~value.rlike(ENDS_WITH_BRACKET)) | F.try_parse_json(
-        F.concat(F.lit('{"k":'), value, F.lit("}"))
-    ).isNotNull()
+    whole = (F.try_variant_get(w, "$[1]", "string") == END_MARK) & F.try_variant_get(w, "$[2]", "variant").isNull()
     doc = (
         F.when(value.isNull(), F.lit(None).cast("variant"))
         .when(is_blank(value), F.parse_json(F.lit("{}")))
-        .when(single & bracket_safe, first)
+        .when(whole, F.try_variant_get(w, "$[0]", "variant"))
     )
     return wrapped.select("*", F.explode(F.array(doc)).alias("doc")).drop(_WRAPPED)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxstream.session import prepare_session
-from rxstream.sources.frames import read_frames
+from rxstream.sources.frames import FRAME_SCHEMA, read_frames
 
 # Dump file of each topic inside a dump folder.
 PRESCRIPTIONS = "rx_msgs"
@@ -35,23 +37,18 @@ def dump_path(dumps_dir: str, name: str) -> str:
 
 
 def frames(spark: SparkSession, dumps_dir: str, *names: str) -> DataFrame:
-    """Message frames of the named dumps, unioned (copies kept).
-
-    Parsing is the heavy step and runs in the scan's tasks.  A dump written as
-    one large row group gives a single input split, so one core would parse
-    everything; when the input has fewer splits than the session has cores,
-    the frames are first spread round-robin.  Inputs with many splits (any
-    sizeable dump) are read as they are, without a shuffle.
-    """
+    """Message frames of the named dumps, unioned (copies kept)."""
+    prepare_session(spark)
+    return reduce(DataFrame.unionByName, [read_frames(spark, dump_path(dumps_dir, name)) for name in names])
+
+
+def frame_stream(spark: SparkSession, dumps_dir: str, *names: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The named dumps, each one file or a folder of part files, as one stream of message frames."""
     prepare_session(spark)
-    out = None
-    for name in names:
-        df = read_frames(spark, dump_path(dumps_dir, name))
-        out = df if out is None else out.unionByName(df)
-    cores = spark.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < cores:
-        out = out.repartition(cores)
-    return out
+    reader = spark.readStream.schema(FRAME_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reduce(DataFrame.unionByName, [reader.parquet(dump_path(dumps_dir, name)) for name in names])
 
 
 def table(spark: SparkSession, dumps_dir: str, name: str) -> DataFrame:

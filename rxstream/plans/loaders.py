@@ -29,8 +29,7 @@ invalid_topic          facility code cannot form a topic name (routers)
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ from rxstream.plans.tables import (
     ROUTED_COLUMNS,
     TableSpec,
 )
-from rxstream.sources.frames import FRAME_KEY
+from rxstream.sources.frames import FRAME_KEY, distinct_frames
 
 QUARANTINE = "quarantine"
 MALFORMED = "malformed_json"
@@ -368,59 +367,23 @@ def route(frames: DataFrame, on_error: str | None = QUARANTINE) -> DataFrame:
 
     With ``on_error=None`` a malformed body or an illegal topic name stops the job.
     """
-    staged = _distinct(stage_routes(frames))
-    kept = keep_loadable(staged, on_error)
+    kept = keep_loadable(stage_routes(distinct_frames(frames)), on_error)
     return kept.select("hmis_code", F.col("facility_topic").alias("topic"), "value").select(*ROUTED_COLUMNS)
 
 
 def route_issues(frames: DataFrame) -> DataFrame:
     """Distinct frames a router drops: malformed bodies and illegal topic names."""
-    return issues(_distinct(stage_routes(frames)), value="value")
-
-
-@dataclass(frozen=True)
-class Job:
-    """A job as run by the entry points: its topic, target and the functions that make its output."""
-
-    name: str
-    topic: str
-    target: str
-    rows: Callable[[DataFrame], DataFrame]
-    issues: Callable[[DataFrame], DataFrame]
-    key: str | None = None
-
-
-def jobs(now: dt.datetime | str | Column | None = None) -> list[Job]:
-    """The six jobs with quarantine, in their usual order."""
-    return [
-        Job("load_prescriptions", "prescriptions", PRESCRIPTION_NEW.name, load_prescriptions, prescription_issues),
-        Job(
-            "load_dispensations",
-            "dispensations",
-            DISPENSATION.name,
-            lambda f: load_dispensations(f, now),
-            lambda f: issues(_distinct(stage_dispensations(f, now))),
-            DISPENSATION.key,
-        ),
-        Job("load_prescription_acks", "prescriptions-ack", PRESCRIPTION_ACK.name, load_prescription_acks,
-            ack_issues, PRESCRIPTION_ACK.key),
-        Job("load_dispensation_acks", "dispensations-ack", DISPENSATION_ACK.name, load_dispensation_acks,
-            ack_issues, DISPENSATION_ACK.key),
-        Job("route_prescriptions", "prescriptions", "facility_topics", route, route_issues),
-        Job("route_prescription_acks", "prescriptions-ack", "facility_topics", route, route_issues),
-    ]
+    return issues(stage_routes(frames), value="value").distinct()
 
 
 __all__ = [
     "FRAME_KEY",
     "ISSUE_COLUMNS",
-    "Job",
     "QUARANTINE",
     "ack_issues",
     "as_now",
     "dispensation_issues",
     "issues",
-    "jobs",
     "keep_loadable",
     "load_dispensation_acks",
     "load_dispensations",

@@ -9,11 +9,14 @@ copies of a record exported twice count once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstream.operators import fields as fl
 from rxstream.operators.constraints import check_constraints
+from rxstream.operators import decode
 from rxstream.operators.decode import decode_messages, with_document
 from rxstream.operators.keyed import latest_per_key
 from rxstream.plans import dumps as dp
@@ -42,14 +45,14 @@ def load_prescriptions_strict(spark: SparkSession, dumps_dir: str) -> DataFrame:
     return ld.load_prescriptions(dp.frames(spark, dumps_dir, dp.PRESCRIPTIONS), on_error=None)
 
 
-def load_dispensations(spark: SparkSession, dumps_dir: str) -> DataFrame:
-    """The current ``dispensation`` table after upserting the dump."""
-    return ld.load_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), dp.DUMP_RUN_TIME)
+def load_dispensations(spark: SparkSession, dumps_dir: str, now: dt.datetime | str | None = None) -> DataFrame:
+    """The current ``dispensation`` table after upserting the dump; a missing or bad time becomes ``now``, by default the run time."""
+    return ld.load_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), now)
 
 
-def load_dispensations_strict(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def load_dispensations_strict(spark: SparkSession, dumps_dir: str, now: dt.datetime | str | None = None) -> DataFrame:
     """As :func:`load_dispensations`; malformed bodies are skipped, a too-long value fails the job."""
-    return ld.load_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), dp.DUMP_RUN_TIME, on_error=None)
+    return ld.load_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), now, on_error=None)
 
 
 def load_prescription_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
@@ -116,7 +119,8 @@ def decode_messages_report(spark: SparkSession, dumps_dir: str) -> DataFrame:
 
 def drop_malformed(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Distinct frames whose body parses as JSON, columns unchanged."""
-    return _parsed(spark, dumps_dir, *dp.ALL_TOPICS).select(*FRAME_COLUMNS).distinct()
+    decoded = with_document(distinct_frames(dp.frames(spark, dumps_dir, *dp.ALL_TOPICS)))
+    return decode.drop_malformed(decoded).select(*FRAME_COLUMNS)
 
 
 def extract_header(spark: SparkSession, dumps_dir: str) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Message bodies may repeat a key (a sender bug); the last occurrence is the real
 # value.  Without this setting the JSON parser rejects such bodies outright.
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs before its plan is built."""
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    # Streams over dumps remember the position of every frame; this keeps them on disk instead of in memory.
+    spark.conf.set(STATE_STORE_CONF, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
@@ -36,3 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def working_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder, and read back with its size known."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,27 +1,27 @@
-"""Table sinks.
-
-File tables have no transactions, so an upserted table is kept as a series of
-complete *versions*: ``<root>/v=<n>/``.  A version is written in full to its
-own folder and is visible only once Spark's job commit has written its
-``_SUCCESS`` marker; readers take the highest committed version.  Readers
-therefore never see a partial table, and a writer never overwrites a folder
-that anyone reads.  Writing version ``n`` again (a replayed micro-batch)
-recomputes it from version ``n-1`` and the same input, so replays change
-nothing.
-
-Appended tables write each batch to ``<root>/batch=<id>/`` with overwrite,
-which makes a retried batch replace its own earlier attempt instead of adding
-rows twice.
+"""Where rows go: upserted and appended tables, topic folders, databases and broker topics.
+
+An upserted file table is cut into buckets by a hash of its key.  An upsert
+rewrites the buckets it touches into a new folder, then commits a small version
+file that says which folder holds each bucket.  Readers take the latest version
+file, so they never see a partial table, and no folder that a version names is
+written again.  Each version also lists the last batch of every stream that it
+holds; a batch that comes again is recognised and changes nothing.
+
+Appended tables write each batch to a folder of its own with overwrite, which
+makes a retried batch replace its own earlier attempt instead of adding rows
+twice.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v="
+BUCKET = "_bucket"
 BATCH_COLUMN = "batch"
 
 
@@ -31,49 +31,77 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of one small text file on any file system that Spark reads."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the table at ``root`` whose write has committed, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    """Versions of the upserted table at ``root``, ascending."""
+    fs, p = _fs(spark, f"{root}/versions")
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:012d}"
+def _version_file(root: str, version: int) -> str:
+    return f"{root}/versions/{version:012d}.json"
 
 
-def read_table(spark: SparkSession, root: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
-    """The latest committed version of a versioned table (below ``before`` if given).
+def _commit(spark: SparkSession, root: str, version: int, contents: dict) -> None:
+    """Publish a version; its file appears under its name only when it is complete."""
+    fs, new = _fs(spark, f"{root}/versions/{uuid.uuid4().hex}.new")
+    out = fs.create(new, False)
+    out.write(bytearray(json.dumps(contents).encode()))
+    out.close()
+    if not fs.rename(new, _fs(spark, _version_file(root, version))[1]):
+        raise RuntimeError(f"version {version} of {root} exists already; an upserted table takes one writer at a time")
 
-    Returns an empty frame of ``schema`` when there is none, or None without a schema.
-    """
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    if versions:
-        return spark.read.parquet(version_path(root, versions[-1]))
-    if schema is None:
-        return None
-    return spark.createDataFrame([], schema)
-
-
-def upsert_table(spark: SparkSession, rows: DataFrame, root: str, key: Sequence[str], version: int) -> None:
-    """Write version ``version``: the previous version with ``rows`` upserted on ``key``.
-
-    ``rows`` must hold at most one row per key (see ``latest_per_key``).
-    Every column of an existing row is replaced, NULLs included; rows whose
-    key does not occur in ``rows`` are kept unchanged; nothing is deleted.
-    The anti join and the union are planned by Spark: the smaller side is
-    broadcast only when its measured size is under the broadcast threshold.
+
+def _read_buckets(spark: SparkSession, root: str, folders: dict[str, str]) -> DataFrame:
+    return spark.read.parquet(*[f"{root}/data/{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()])
+
+
+def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The latest version of an upserted table (an empty frame of ``schema`` if there is none)."""
+    versions = committed_versions(spark, root)
+    folders = json.loads(read_text(spark, _version_file(root, versions[-1])))["folders"] if versions else {}
+    return _read_buckets(spark, root, folders) if folders else spark.createDataFrame([], schema)
+
+
+def upsert_table(
+    spark: SparkSession, rows: DataFrame, root: str, key: Sequence[str], source: str | None = None, batch_id: int = 0, buckets: int = 64
+) -> None:
+    """Upsert ``rows`` on ``key`` into the table at ``root``, which is created with ``buckets`` if it does not exist.
+
+    ``rows`` must hold at most one row per key (see ``latest_per_key``).  Every
+    column of an existing row is replaced, NULLs included; other rows stay;
+    nothing is deleted.  A batch of a ``source`` that the table already holds is
+    skipped.
     """
-    prev = read_table(spark, root, before=version)
-    table = rows if prev is None else merge_rows(prev, rows, key)
-    table.write.mode("overwrite").parquet(version_path(root, version))
+    versions = committed_versions(spark, root)
+    table = json.loads(read_text(spark, _version_file(root, versions[-1]))) if versions else {"buckets": buckets, "folders": {}, "applied": {}}
+    if source is not None and table["applied"].get(source, -1) >= batch_id:
+        return
+    bucket = F.pmod(F.xxhash64(*key), F.lit(table["buckets"]))
+    rows = rows.persist()
+    try:
+        touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
+        if touched:
+            old = {b: folder for b, folder in table["folders"].items() if b in touched}
+            merged = merge_rows(_read_buckets(spark, root, old), rows, key) if old else rows
+            folder = uuid.uuid4().hex
+            merged.withColumn(BUCKET, bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{root}/data/{folder}")
+            table["folders"] |= dict.fromkeys(touched, folder)
+    finally:
+        rows.unpersist()
+    if source is not None:
+        table["applied"][source] = batch_id
+    _commit(spark, root, versions[-1] + 1 if versions else 0, table)
 
 
 def merge_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,9 +111,9 @@ def merge_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return kept.unionByName(new.select(*cols))
 
 
-def append_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, root: str, batch: str) -> None:
     """Append one batch to the table at ``root``; a retried batch replaces its own earlier attempt."""
-    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={batch}")
 
 
 def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -97,26 +125,19 @@ def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(root).select(*cols)
 
 
-def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 1000) -> None:
-    """Append rows to a database table with batched inserts.
-
-    ``properties`` carries the caller's credentials and driver; for a UUID
-    column on PostgreSQL add ``stringtype=unspecified`` so text binds as UUID.
-    """
-    rows.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
-
-
-def topic_folder_batch(routed: DataFrame, root: str, batch_id: int | None = None) -> None:
+def topic_folder_batch(routed: DataFrame, root: str, batch: str | None = None) -> None:
     """Write routed payloads as Parquet, one folder per topic (``<root>/topic=<name>/``).
 
-    Bodies are stored as strings, so they read back byte for byte.  Only the
-    topics present in ``routed`` are (re)written; with ``batch_id`` each batch
-    gets its own sub-folder, so a replayed batch replaces its own files.
+    Rows are gathered by topic first, so that a topic has few files; Spark
+    splits the busiest topics over several tasks.  Bodies are stored as strings,
+    so they read back byte for byte.  Only the topics present in ``routed`` are
+    (re)written; with ``batch`` each batch gets its own sub-folder, so a
+    replayed batch replaces its own files.
     """
-    out = routed.select("topic", "value")
+    out = routed.select("topic", "value").hint("rebalance", F.col("topic"))
     parts = ["topic"]
-    if batch_id is not None:
-        out = out.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    if batch is not None:
+        out = out.withColumn(BATCH_COLUMN, F.lit(batch))
         parts.append(BATCH_COLUMN)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
 
@@ -126,7 +147,38 @@ def read_topic_folders(spark: SparkSession, root: str) -> DataFrame:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return spark.createDataFrame([], "topic string, value string")
-    return spark.read.parquet(root).select("topic", "value")
+    return spark.read.schema("value string, topic string").parquet(root).select("topic", "value")
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 1000) -> None:
+    """Append rows to a database table with batched inserts.
+
+    ``properties`` carries the caller's credentials and driver; for a UUID
+    column on PostgreSQL add ``stringtype=unspecified`` so text binds as UUID.
+    """
+    rows.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
+
+
+def merge_statement(table: str, incoming: str, columns: Sequence[str], key: str) -> str:
+    """SQL that upserts the rows of table ``incoming`` into ``table`` on its unique column ``key``."""
+    names = ", ".join(f'"{c}"' for c in columns)
+    changes = ", ".join(f'"{c}" = excluded."{c}"' for c in columns if c != key)
+    return f'INSERT INTO {table} ({names}) SELECT {names} FROM {incoming} WHERE true ON CONFLICT ("{key}") DO UPDATE SET {changes}'
+
+
+def upsert_jdbc(rows: DataFrame, url: str, table: str, key: str, properties: dict[str, str], batch_size: int = 1000) -> None:
+    """Upsert rows into a database table: a parallel load of ``<table>_incoming``, then one set-based merge."""
+    incoming = f"{table}_incoming"
+    rows.write.option("batchsize", batch_size).jdbc(url, incoming, mode="overwrite", properties=properties)
+    jvm = rows.sparkSession.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.createStatement().executeUpdate(merge_statement(table, incoming, rows.columns, key))
+    finally:
+        connection.close()
 
 
 def write_topics(routed: DataFrame, options: dict[str, str]) -> None:
@@ -135,7 +187,4 @@ def write_topics(routed: DataFrame, options: dict[str, str]) -> None:
     No ``topic`` option is set: it would override the per-row topic.  Delivery
     is at least once.
     """
-    writer = routed.select("topic", F.col("value")).write.format("kafka")
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save()
+    routed.select("topic", "value").write.format("kafka").options(**options).save()

@@ -1,4 +1,4 @@
-"""Where message frames come from: topic dumps in Parquet, a folder stream, or a broker."""
+"""Where message frames come from: topic dumps in Parquet, or a broker."""
 
 from rxstream.sources.frames import (
     FRAME_COLUMNS,
@@ -6,7 +6,6 @@ from rxstream.sources.frames import (
     FRAME_SCHEMA,
     check_frame_schema,
     distinct_frames,
-    read_frame_stream,
     read_frames,
     read_topic_stream,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "FRAME_SCHEMA",
     "check_frame_schema",
     "distinct_frames",
-    "read_frame_stream",
     "read_frames",
     "read_topic_stream",
 ]

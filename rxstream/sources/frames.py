@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxstream.session import working_table
+
 FRAME_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -52,19 +54,16 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per record.
 
-    An aggregation on the record's position; partial aggregation folds copies
-    inside each input task before the shuffle, so even a record exported many
-    times moves only once per task.
+    Few records of a dump have copies, so these are found first, from the
+    position columns alone.  Only their frames are then shuffled; the others
+    pass as they are, as long as the list of repeated positions is small
+    enough for Spark to broadcast.
     """
-    return frames.dropDuplicates(FRAME_KEY)
-
-
-def read_frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet dumps as a stream of message frames (backfills, tests)."""
-    reader = spark.readStream.schema(FRAME_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    counted = frames.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = working_table(counted.where("_copies > 1").drop("_copies"), "repeated-frames")
+    once = frames.join(repeated, FRAME_KEY, "left_anti")
+    folded = frames.join(repeated, FRAME_KEY, "left_semi").dropDuplicates(FRAME_KEY)
+    return once.unionByName(folded).select(*frames.columns)
 
 
 def read_topic_stream(spark: SparkSession, topic: str, options: Mapping[str, str]) -> DataFrame:

@@ -1,33 +1,37 @@
 """Streaming runs over a folder of topic dumps, for backfills.
 
-Each function streams a dump with ``availableNow`` (every file present, then
-stop), writes into a new folder under the session's checkpoint dir -- tables,
-quarantine and one checkpoint per job -- and returns the resulting table read
-back as a batch DataFrame.  Run again over the same checkpoint, a job resumes
-where it stopped and adds nothing twice.
+Each function streams its dumps with ``availableNow`` (every file present, then
+stop) and returns the resulting table read back as a batch DataFrame.  Tables,
+quarantine and one checkpoint per job lie under ``root``.  Run again with the
+same ``root``, a job resumes where it stopped and adds nothing twice; without
+one, it starts in a new folder under the session's checkpoint dir.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rxstream.plans import dumps as dp
-from rxstream.plans.tables import DISPENSATION, DISPENSATION_ACK, PRESCRIPTION_ACK, PRESCRIPTION_NEW
-from rxstream.session import checkpoint_root, prepare_session
-from rxstream.sinks.tables import read_appended, read_table, read_topic_folders
-from rxstream.sources.frames import FRAME_SCHEMA
-from rxstream.streaming.runner import ISSUES_SCHEMA, run_hourly_traffic, run_issue_stream, run_stream, stream_jobs
-
-
-def dump_stream(spark: SparkSession, dumps_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The dump ``name`` in ``dumps_dir`` as a stream of message frames."""
-    prepare_session(spark)
-    reader = spark.readStream.schema(FRAME_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(dumps_dir)
+from rxstream.plans.tables import DISPENSATION, DISPENSATION_ACK, FACILITY_TOPICS, PRESCRIPTION_ACK, PRESCRIPTION_NEW
+from rxstream.session import checkpoint_root
+from rxstream.sinks.tables import committed_versions, read_appended, read_table, read_topic_folders, upsert_table
+from rxstream.streaming.runner import run_hourly_traffic, run_issue_stream, run_stream, stream_jobs
+
+# Each job with the dump it reads and the name of what it writes.
+JOBS = {
+    "load_prescriptions": (dp.PRESCRIPTIONS, PRESCRIPTION_NEW.name),
+    "load_dispensations": (dp.DISPENSATIONS, DISPENSATION.name),
+    "load_prescription_acks": (dp.PRESCRIPTION_ACKS, PRESCRIPTION_ACK.name),
+    "load_dispensation_acks": (dp.DISPENSATION_ACKS, DISPENSATION_ACK.name),
+    "route_prescriptions": (dp.PRESCRIPTIONS, FACILITY_TOPICS),
+    "route_prescription_acks": (dp.PRESCRIPTION_ACKS, FACILITY_TOPICS),
+}
+ISSUE_COLUMNS = "topic string, partition int, offset bigint, reason string, value string"
 
 
 def new_run_root(spark: SparkSession, label: str) -> str:
@@ -35,87 +39,131 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _run(spark: SparkSession, dumps_dir: str, job_name: str, dump: str, root: str | None = None) -> str:
-    root = root or new_run_root(spark, job_name)
-    job = stream_jobs(dp.DUMP_RUN_TIME)[job_name]
-    q = run_stream(
-        spark,
-        job,
-        dump_stream(spark, dumps_dir, dump),
-        target=f"{root}/output",
-        checkpoint=f"{root}/_checkpoints/{job_name}",
+def start_job(
+    spark: SparkSession, dumps_dir: str, name: str, root: str, max_files_per_trigger: int | None = None, on_error: str | None = "quarantine"
+) -> StreamingQuery:
+    """Start one job over its dump, from where it stopped under ``root``."""
+    return run_stream(
+        stream_jobs(dp.DUMP_RUN_TIME)[name],
+        dp.frame_stream(spark, dumps_dir, JOBS[name][0], max_files_per_trigger=max_files_per_trigger),
+        target=f"{root}/{name}",
+        checkpoint=f"{root}/_checkpoints/{name}",
         issues_root=f"{root}/quarantine",
         dedupe=True,
+        on_error=on_error,
     )
-    q.awaitTermination()
-    return root
 
 
-def stream_load_prescriptions(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def _finish(spark: SparkSession, dumps_dir: str, name: str, root: str | None) -> str:
+    root = root or new_run_root(spark, name)
+    start_job(spark, dumps_dir, name, root).awaitTermination()
+    return f"{root}/{name}"
+
+
+def stream_load_prescriptions(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the prescription loader over the dump; the appended ``prescription_new`` rows."""
-    root = _run(spark, dumps_dir, "load_prescriptions", dp.PRESCRIPTIONS)
-    return read_appended(spark, f"{root}/output", PRESCRIPTION_NEW.ddl)
+    return read_appended(spark, _finish(spark, dumps_dir, "load_prescriptions", root), PRESCRIPTION_NEW.ddl)
 
 
-def stream_load_dispensations(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def stream_load_dispensations(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the dispensation loader over the dump; the current ``dispensation`` table."""
-    root = _run(spark, dumps_dir, "load_dispensations", dp.DISPENSATIONS)
-    return read_table(spark, f"{root}/output", DISPENSATION.ddl)
+    return read_table(spark, _finish(spark, dumps_dir, "load_dispensations", root), DISPENSATION.ddl)
 
 
-def stream_load_prescription_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def stream_load_prescription_acks(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the prescription ack loader over the dump; the current ``prescription_ack`` table."""
-    root = _run(spark, dumps_dir, "load_prescription_acks", dp.PRESCRIPTION_ACKS)
-    return read_table(spark, f"{root}/output", PRESCRIPTION_ACK.ddl)
+    return read_table(spark, _finish(spark, dumps_dir, "load_prescription_acks", root), PRESCRIPTION_ACK.ddl)
 
 
-def stream_load_dispensation_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def stream_load_dispensation_acks(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the dispensation ack loader over the dump; the current ``dispensation_ack`` table."""
-    root = _run(spark, dumps_dir, "load_dispensation_acks", dp.DISPENSATION_ACKS)
-    return read_table(spark, f"{root}/output", DISPENSATION_ACK.ddl)
-
+    return read_table(spark, _finish(spark, dumps_dir, "load_dispensation_acks", root), DISPENSATION_ACK.ddl)
 
-def _routed(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
 
-    folders = read_topic_folders(spark, f"{root}/output")
+def _routed(spark: SparkSession, folder: str) -> DataFrame:
     code = F.regexp_extract(F.col("topic"), r"\Ah-(.*)_m-PR\z", 1)
-    return folders.select(code.alias("hmis_code"), "topic", "value")
+    return read_topic_folders(spark, folder).select(code.alias("hmis_code"), "topic", "value")
 
 
-def stream_route_prescriptions(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def stream_route_prescriptions(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the prescription router over the dump into per-topic folders; what they hold."""
-    return _routed(spark, _run(spark, dumps_dir, "route_prescriptions", dp.PRESCRIPTIONS))
+    return _routed(spark, _finish(spark, dumps_dir, "route_prescriptions", root))
 
 
-def stream_route_prescription_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
+def stream_route_prescription_acks(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the prescription ack router over the dump into per-topic folders; what they hold."""
-    return _routed(spark, _run(spark, dumps_dir, "route_prescription_acks", dp.PRESCRIPTION_ACKS))
+    return _routed(spark, _finish(spark, dumps_dir, "route_prescription_acks", root))
+
+
+def load_stored_dispensations(spark: SparkSession, dumps_dir: str, root: str) -> None:
+    """Fill the dispensation table under ``root`` with the stored one, unless it has been started."""
+    table = f"{root}/load_dispensations"
+    if not committed_versions(spark, table):
+        upsert_table(spark, DISPENSATION.select(dp.table(spark, dumps_dir, dp.DISPENSATION_STATE)), table, [DISPENSATION.key])
+
+
+def stream_dispensations_into_state(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the dispensation loader over the dump into a table that starts as the stored one; the table afterwards."""
+    root = root or new_run_root(spark, "dispensations-into-state")
+    load_stored_dispensations(spark, dumps_dir, root)
+    return stream_load_dispensations(spark, dumps_dir, root)
+
 
+def _run_all(spark: SparkSession, dumps_dir: str, root: str, count_as: str) -> DataFrame:
+    """Run the six jobs side by side, each from its own position, and count what their targets and the quarantine hold."""
+    running = [start_job(spark, dumps_dir, name, root) for name in JOBS]
+    for query in running:
+        query.awaitTermination()
 
-def stream_message_issues(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    def count(name: str, target: str) -> DataFrame:
+        folder = f"{root}/{name}"
+        if target == FACILITY_TOPICS:
+            rows = read_topic_folders(spark, folder)
+        elif target == PRESCRIPTION_NEW.name:
+            rows = read_appended(spark, folder, PRESCRIPTION_NEW.ddl)
+        else:
+            rows = read_table(spark, folder, "message_id string")
+        issues = read_appended(spark, f"{root}/quarantine/job={name}", ISSUE_COLUMNS)
+        marks = rows.select(F.lit(1).alias("kept")).unionByName(issues.select(F.lit(0).alias("kept")))
+        return marks.agg(
+            F.lit(name).alias("job"), F.lit(target).alias("target"), F.count_if(F.col("kept") == 1).alias(count_as),
+            F.count_if(F.col("kept") == 0).alias("quarantined"),
+        )
+
+    return reduce(DataFrame.unionByName, [count(name, target) for name, (_, target) in JOBS.items()])
+
+
+def run_all_jobs(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
+    """Run the four loaders and two routers over their dumps; per job, the rows accepted and the frames quarantined.
+
+    Tables and topic folders lie under ``root``, named by job, beside one
+    quarantine table.  Each job resumes from its own position there, so a run
+    that failed can be repeated, and a run without new frames reports the same.
+    """
+    return _run_all(spark, dumps_dir, root or new_run_root(spark, "run-all"), "accepted")
+
+
+def run_all_streams(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
+    """As :func:`run_all_jobs`, on top of the dispensation table that exists already; per job, what its target holds."""
+    root = root or new_run_root(spark, "run-all")
+    load_stored_dispensations(spark, dumps_dir, root)
+    return _run_all(spark, dumps_dir, root, "delivered")
+
+
+def stream_message_issues(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream all four dumps through the six jobs' checks; every (job, frame) a job rejects."""
-    root = new_run_root(spark, "message-issues")
-    jobs = stream_jobs(dp.DUMP_RUN_TIME)
-    by_topic = {
-        dp.TOPIC_OF[dp.PRESCRIPTIONS]: [jobs["load_prescriptions"], jobs["route_prescriptions"]],
-        dp.TOPIC_OF[dp.DISPENSATIONS]: [jobs["load_dispensations"]],
-        dp.TOPIC_OF[dp.PRESCRIPTION_ACKS]: [jobs["load_prescription_acks"], jobs["route_prescription_acks"]],
-        dp.TOPIC_OF[dp.DISPENSATION_ACKS]: [jobs["load_dispensation_acks"]],
-    }
-    frames = None
-    for name in dp.ALL_TOPICS:
-        s = dump_stream(spark, dumps_dir, name)
-        frames = s if frames is None else frames.unionByName(s)
-    q = run_issue_stream(spark, by_topic, frames, f"{root}/issues", f"{root}/_checkpoints/issues", dedupe=True)
-    q.awaitTermination()
-    return read_appended(spark, f"{root}/issues", ISSUES_SCHEMA)
-
-
-def stream_hourly_facility_traffic(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    root = root or new_run_root(spark, "message-issues")
+    by_topic: dict[str, list] = {}
+    for name, job in stream_jobs(dp.DUMP_RUN_TIME).items():
+        by_topic.setdefault(dp.TOPIC_OF[JOBS[name][0]], []).append(job)
+    frames = dp.frame_stream(spark, dumps_dir, *dp.ALL_TOPICS)
+    run_issue_stream(by_topic, frames, f"{root}/issues", f"{root}/_checkpoints/issues", dedupe=True).awaitTermination()
+    return read_appended(spark, f"{root}/issues", f"job string, {ISSUE_COLUMNS}")
+
+
+def stream_hourly_facility_traffic(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream prescriptions and dispensations; distinct parsed frames per topic, facility and arrival hour."""
-    root = new_run_root(spark, "hourly-traffic")
-    frames = dump_stream(spark, dumps_dir, dp.PRESCRIPTIONS).unionByName(dump_stream(spark, dumps_dir, dp.DISPENSATIONS))
-    q = run_hourly_traffic(frames, f"{root}/counts", f"{root}/_checkpoints/counts", dedupe=True)
-    q.awaitTermination()
+    root = root or new_run_root(spark, "hourly-traffic")
+    frames = dp.frame_stream(spark, dumps_dir, dp.PRESCRIPTIONS, dp.DISPENSATIONS)
+    run_hourly_traffic(frames, f"{root}/counts", f"{root}/_checkpoints/counts", dedupe=True).awaitTermination()
     return read_table(spark, f"{root}/counts", "topic string, hmis_code string, hour timestamp, frames bigint")

@@ -3,58 +3,61 @@
 A job reads a stream of message frames, and each micro-batch goes through the
 same DataFrame code as a batch run, inside ``foreachBatch``:
 
-* the append loader writes the batch's rows to ``batch=<id>`` of its table
-  (a retried batch replaces its own attempt: exactly once);
-* the upsert loaders reduce the batch to the last arrival per key and write
-  table version ``<id>`` from version ``<id>-1`` (a replayed batch recomputes
-  the same version; readers only see committed versions);
-* the routers write each batch's payloads into the per-topic folders under a
-  ``batch=<id>`` sub-folder, or send them to the broker (at least once);
+* the append loader adds the batch's rows to its table;
+* the upsert loaders reduce the batch to the last arrival per key and upsert it;
+* the routers write each payload to the folder of its facility topic;
 * rejected frames go to one quarantine table per run, tagged with the job.
 
+Batches are named by their stream and number, so a retried or replayed batch
+replaces itself, and a new stream adds to what earlier ones wrote.  Instead of
+a folder, a job can deliver to a database table or to broker topics
+(:func:`to_database`, :func:`to_topics`), there at least once.
+
 Each job keeps its own checkpoint, so jobs reading the same topic resume
 independently.  No watermark is set: message time is an ordinary column and
 late frames are kept.  A dump can hold copies of a record; with
-``dedupe=True`` the stream drops repeated (topic, partition, offset) frames
-with Spark's streaming deduplication (state keyed by the frame position).  A
-broker never delivers a position twice, so live jobs leave it off and keep no
-state.
+``dedupe=True`` the stream drops repeated (topic, partition, offset) frames.
+The positions seen so far are kept on the executors' disks.  A broker never
+delivers a position twice, so live jobs leave it off and keep no state.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxstream.functions import body_kind
+from rxstream.operators.decode import with_document
+from rxstream.operators.fields import HEADER_FIELDS, read_fields
 from rxstream.operators.keyed import latest_per_key
 from rxstream.plans import loaders as ld
 from rxstream.plans.tables import DISPENSATION, DISPENSATION_ACK, PRESCRIPTION_ACK, PRESCRIPTION_NEW, TableSpec
-from rxstream.sinks.tables import append_batch, topic_folder_batch, upsert_table
+from rxstream.sinks.tables import append_batch, append_jdbc, read_text, topic_folder_batch, upsert_jdbc, upsert_table, write_topics
 from rxstream.sources.frames import FRAME_KEY
 
-ISSUES_SCHEMA = "job string, topic string, partition int, offset bigint, reason string, value string"
-
-
 def with_retries(action: Callable[[], None], retries: int = 5, backoff_s: float = 0.2) -> None:
-    """Run ``action``, retrying up to ``retries`` times in all on failure."""
-    for attempt in range(1, retries + 1):
+    """Run ``action``; if it fails, run it up to ``retries`` times more."""
+    for attempt in range(retries + 1):
         try:
-            action()
-            return
+            return action()
         except Exception:
             if attempt == retries:
                 raise
-            time.sleep(backoff_s * attempt)
+            time.sleep(backoff_s * (attempt + 1))
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """What one streaming job does with a micro-batch of frames."""
+    """What one streaming job does with a micro-batch of frames.
+
+    ``skipped`` lists the reasons for which the fail-fast policy drops a frame instead of stopping.
+    """
 
     name: str
     kind: str  # "append", "upsert" or "route"
@@ -64,140 +67,150 @@ class StreamJob:
 
 
 def stream_jobs(now: str | None = None) -> dict[str, StreamJob]:
-    """The six jobs as streaming jobs, with quarantine."""
+    """The six jobs as streaming jobs; ``now`` replaces missing dispensation times (default: each batch's run time)."""
     return {
         "load_prescriptions": StreamJob("load_prescriptions", "append", ld.stage_prescriptions, PRESCRIPTION_NEW),
         "load_dispensations": StreamJob(
-            "load_dispensations", "upsert", lambda f: ld.stage_dispensations(f, now), DISPENSATION
+            "load_dispensations", "upsert", lambda f: ld.stage_dispensations(f, now), DISPENSATION, (ld.MALFORMED,)
         ),
         "load_prescription_acks": StreamJob(
-            "load_prescription_acks", "upsert", ld.stage_prescription_acks, PRESCRIPTION_ACK
+            "load_prescription_acks", "upsert", ld.stage_prescription_acks, PRESCRIPTION_ACK, (ld.MALFORMED,)
         ),
         "load_dispensation_acks": StreamJob(
-            "load_dispensation_acks", "upsert", ld.stage_dispensation_acks, DISPENSATION_ACK
+            "load_dispensation_acks", "upsert", ld.stage_dispensation_acks, DISPENSATION_ACK, (ld.MALFORMED,)
         ),
         "route_prescriptions": StreamJob("route_prescriptions", "route", ld.stage_routes),
         "route_prescription_acks": StreamJob("route_prescription_acks", "route", ld.stage_routes),
     }
 
 
+Deliver = Callable[[DataFrame], None]
+
+
+def to_database(url: str, table: TableSpec, properties: dict[str, str]) -> Deliver:
+    """Write a job's rows to the database table of the same name: appended, or upserted where the table has a key."""
+    if table.key:
+        return lambda rows: upsert_jdbc(rows, url, table.name, table.key, properties)
+    return lambda rows: append_jdbc(rows, url, table.name, properties)
+
+
+def to_topics(options: dict[str, str]) -> Deliver:
+    """Send a router's payloads to the broker topics that their rows name."""
+    return lambda rows: write_topics(rows, options)
+
+
 def _issues(job: StreamJob, staged: DataFrame) -> DataFrame:
-    value = "value" if job.kind == "route" else "issue_value"
-    return ld.issues(staged, value=value).select(F.lit(job.name).alias("job"), "*")
+    return ld.issues(staged, value="value" if job.kind == "route" else "issue_value")
 
 
-def process_batch(
-    spark: SparkSession,
-    job: StreamJob,
-    batch: DataFrame,
-    batch_id: int,
-    target: str,
-    issues_root: str | None,
-    retries: int = 5,
-) -> None:
-    """Apply one micro-batch of frames to the job's target and its issues to the quarantine table."""
-    staged = job.stage(batch).distinct().persist()
-    try:
-        if job.kind == "append":
-            rows = job.table.select(staged.where(F.col("reason").isNull()))
-            with_retries(lambda: append_batch(rows, target, batch_id), retries)
-        elif job.kind == "upsert":
-            kept = staged.where(F.col("reason").isNull())
-            cols = ["partition", "offset", "arrival_ts", *job.table.column_names]
-            rows = job.table.select(latest_per_key(kept.select(*cols), [job.table.key]))
-            with_retries(lambda: upsert_table(spark, rows, target, [job.table.key], batch_id), retries)
-        else:
-            routed = staged.where(F.col("reason").isNull()).select("hmis_code", F.col("facility_topic").alias("topic"), "value")
-            with_retries(lambda: topic_folder_batch(routed, target, batch_id), retries)
-        if issues_root:
-            found = _issues(job, staged)
-            with_retries(lambda: append_batch(found, f"{issues_root}/job={job.name}", batch_id), retries)
-    finally:
-        staged.unpersist()
+def _rows(job: StreamJob, staged: DataFrame) -> DataFrame:
+    """What the job delivers of its accepted frames."""
+    kept = staged.where(F.col("reason").isNull())
+    if job.kind == "route":
+        return kept.select("hmis_code", F.col("facility_topic").alias("topic"), "value")
+    if job.kind == "upsert":
+        kept = latest_per_key(kept.select("partition", "offset", "arrival_ts", *job.table.column_names), [job.table.key])
+    return job.table.select(kept)
+
+
+def _start(frames: DataFrame, each: Callable[[DataFrame, int, str], None], checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    """Start a stream that hands ``each`` its micro-batches, persisted, with their number and the stream's lasting id."""
+    spark = frames.sparkSession
+    source: list[str] = []
+
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        if not source:
+            source.append(json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"])
+        rows = rows.persist()
+        try:
+            each(rows, batch_id, source[0])
+        finally:
+            rows.unpersist()
+
+    writer = frames.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(batch)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_stream(
-    spark: SparkSession,
     job: StreamJob,
     frames: DataFrame,
-    target: str,
+    target: str | Deliver,
     checkpoint: str,
     issues_root: str | None = None,
     trigger: dict | None = None,
     dedupe: bool = False,
     retries: int = 5,
+    on_error: str | None = ld.QUARANTINE,
 ) -> StreamingQuery:
     """Start ``job`` over the streaming ``frames``; returns the running query.
 
+    ``target`` is a folder, or a function that delivers a batch's rows.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default
     ``{"availableNow": True}``, which processes what is there and stops; use
-    ``{"processingTime": "1 second"}`` for a live job).
+    ``{"processingTime": "1 second"}`` for a live job).  With ``on_error=None``
+    the first unusable message stops the stream, and its batch writes nothing.
     """
     if dedupe:
-        frames = frames.dropDuplicates(list(FRAME_KEY))
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, job, batch, batch_id, target, issues_root, retries)
+        frames = frames.dropDuplicates(FRAME_KEY)
 
-    writer = frames.writeStream.queryName(f"{job.name}-{abs(hash(checkpoint)) % 10**8}")
-    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(each)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    def each(batch: DataFrame, batch_id: int, source: str) -> None:
+        staged = job.stage(batch).persist()
+        name = f"{source}-{batch_id}"
+        try:
+            if on_error is None:
+                ld.keep_loadable(staged, None, job.skipped).write.format("noop").mode("overwrite").save()
+            rows = _rows(job, staged)
+            if callable(target):
+                with_retries(lambda: target(rows), retries)
+            elif job.kind == "append":
+                with_retries(lambda: append_batch(rows, target, name), retries)
+            elif job.kind == "upsert":
+                with_retries(lambda: upsert_table(batch.sparkSession, rows, target, [job.table.key], source, batch_id), retries)
+            else:
+                with_retries(lambda: topic_folder_batch(rows, target, name), retries)
+            if issues_root:
+                with_retries(lambda: append_batch(_issues(job, staged), f"{issues_root}/job={job.name}", name), retries)
+        finally:
+            staged.unpersist()
+
+    return _start(frames, each, checkpoint, trigger)
 
 
 def run_issue_stream(
-    spark: SparkSession,
-    jobs_by_topic: dict[str, list[StreamJob]],
-    frames: DataFrame,
-    target: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    dedupe: bool = False,
+    jobs_by_topic: dict[str, list[StreamJob]], frames: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, dedupe: bool = False
 ) -> StreamingQuery:
     """One stream that appends every job's rejected frames, tagged with the job, to ``target``."""
     if dedupe:
-        frames = frames.dropDuplicates(list(FRAME_KEY))
+        frames = frames.dropDuplicates(FRAME_KEY)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def each(batch: DataFrame, batch_id: int, source: str) -> None:
         found = None
         for topic, topic_jobs in jobs_by_topic.items():
             part = batch.where(F.col("topic") == topic)
             for job in topic_jobs:
-                got = _issues(job, job.stage(part).distinct())
+                got = _issues(job, job.stage(part)).select(F.lit(job.name).alias("job"), "*")
                 found = got if found is None else found.unionByName(got)
-        with_retries(lambda: append_batch(found, target, batch_id))
+        with_retries(lambda: append_batch(found, target, f"{source}-{batch_id}"))
 
-    writer = frames.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(frames, each, checkpoint, trigger)
 
 
-def run_hourly_traffic(
-    frames: DataFrame,
-    target: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    dedupe: bool = False,
-) -> StreamingQuery:
+def run_hourly_traffic(frames: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, dedupe: bool = False) -> StreamingQuery:
     """Count distinct parsed-object frames per topic, facility and UTC arrival hour, continuously.
 
     A stateful streaming aggregation without a watermark, so a frame arriving
     late still counts in its arrival hour.  Each micro-batch's updated counts
-    are upserted into a versioned table keyed by (topic, hmis_code, hour).
+    are upserted into a table keyed by (topic, hmis_code, hour).
     """
-    from rxstream.functions import body_kind
-    from rxstream.operators.decode import with_document
-    from rxstream.operators.fields import HEADER_FIELDS, read_fields
-
     if dedupe:
-        frames = frames.dropDuplicates(list(FRAME_KEY))
+        frames = frames.dropDuplicates(FRAME_KEY)
     d = with_document(frames)
     d = d.where(body_kind(F.col("value"), F.col("doc")) == "object")
     d = read_fields(d, {"hmis_code": HEADER_FIELDS["hmis_code"]})
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("arrival_ts")) / 3600) * 3600)
     counts = d.groupBy("topic", "hmis_code", hour.alias("hour")).agg(F.count(F.lit(1)).alias("frames"))
-    spark = frames.sparkSession
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        with_retries(lambda: upsert_table(spark, batch, target, ["topic", "hmis_code", "hour"], batch_id))
+    def each(batch: DataFrame, batch_id: int, source: str) -> None:
+        with_retries(lambda: upsert_table(batch.sparkSession, batch, target, ["topic", "hmis_code", "hour"], source, batch_id))
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(counts, each, checkpoint, trigger, mode="update")

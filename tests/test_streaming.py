@@ -1,73 +1,178 @@
-"""Streaming runs: several micro-batches, restarts and replays give the batch result."""
+"""Streaming runs: several files and micro-batches, stops, replays and new streams give the batch result."""
 
 from __future__ import annotations
 
-import os
-import tempfile
+import json
+from collections import Counter
 
-from pyspark.sql import Window
+import duckdb
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQueryException
 
 from rxstream.plans import dumps as dp
+from rxstream.plans import loaders as ld
 from rxstream.plans import message_queries as mq
-from rxstream.sinks.tables import committed_versions, read_appended, read_table, upsert_table
-from rxstream.sources.frames import FRAME_SCHEMA
-from rxstream.streaming.runner import run_stream, stream_jobs
+from rxstream.plans import reports as rp
+from rxstream.plans import state as st
 from rxstream.plans.tables import DISPENSATION, PRESCRIPTION_NEW
+from rxstream.sinks.tables import committed_versions, merge_statement, read_appended, read_table, upsert_table
+from rxstream.sources.frames import FRAME_SCHEMA
+from rxstream.streaming import queries as sq
+from rxstream.streaming.runner import run_stream, stream_jobs, with_retries
+
+from conftest import make_frames
+
+
+def rows(df):
+    return Counter(tuple(r) for r in df.collect())
 
 
-def _split_dump(spark, data_dir, name, parts):
-    """Write the sf0.001 dump of ``name`` as ``parts`` files in arrival order, in a new folder."""
-    folder = tempfile.mkdtemp(prefix="rxstream-dump-")
-    frames = spark.read.parquet(dp.dump_path(f"{data_dir}/sf0.001", name))
-    ordered = frames.withColumn("_part", F.ntile(parts).over(Window.orderBy("arrival_ts", "partition", "offset")))
-    for i in range(1, parts + 1):
-        ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
+@pytest.fixture(scope="module")
+def split_dumps(spark, data_dir, tmp_path_factory):
+    """The smallest dumps, each stored as a folder of three part files in arrival order."""
+    folder = str(tmp_path_factory.mktemp("dumps"))
+    for name in dp.ALL_TOPICS:
+        frames = spark.read.parquet(dp.dump_path(f"{data_dir}/sf0.001", name))
+        frames.repartitionByRange(3, "arrival_ts").sortWithinPartitions("arrival_ts").write.parquet(dp.dump_path(folder, name))
+    dp.table(spark, f"{data_dir}/sf0.001", dp.DISPENSATION_STATE).write.parquet(dp.dump_path(folder, dp.DISPENSATION_STATE))
     return folder
 
 
-def _stream(spark, folder, job_name, root, max_files=1):
-    frames = spark.readStream.schema(FRAME_SCHEMA).option("maxFilesPerTrigger", max_files).option(
-        "recursiveFileLookup", "true"
-    ).parquet(folder)
-    job = stream_jobs(dp.DUMP_RUN_TIME)[job_name]
-    q = run_stream(spark, job, frames, f"{root}/out", f"{root}/chk", issues_root=f"{root}/issues", dedupe=True)
-    q.awaitTermination()
-    return q
-
-
-def test_append_stream_equals_batch_across_restart(spark, data_dir):
-    folder = _split_dump(spark, data_dir, dp.PRESCRIPTIONS, 4)
-    root = tempfile.mkdtemp(prefix="rxstream-run-")
-    _stream(spark, folder, "load_prescriptions", root, max_files=1)
-    first = read_appended(spark, f"{root}/out", PRESCRIPTION_NEW.ddl)
-    before = sorted(tuple(r) for r in first.collect())
-    # A restart over the same checkpoint finds nothing new and adds nothing.
-    _stream(spark, folder, "load_prescriptions", root, max_files=1)
-    after = sorted(tuple(r) for r in read_appended(spark, f"{root}/out", PRESCRIPTION_NEW.ddl).collect())
-    assert after == before
-    batch = sorted(tuple(r) for r in mq.load_prescriptions(spark, f"{data_dir}/sf0.001").collect())
-    assert after == batch
-    assert len(os.listdir(f"{root}/out")) >= 4
-
-
-def test_upsert_stream_in_arrival_order_equals_batch(spark, data_dir):
-    folder = _split_dump(spark, data_dir, dp.DISPENSATIONS, 3)
-    root = tempfile.mkdtemp(prefix="rxstream-run-")
-    _stream(spark, folder, "load_dispensations", root, max_files=1)
-    got = sorted(tuple(r) for r in read_table(spark, f"{root}/out", DISPENSATION.ddl).collect())
-    want = sorted(tuple(r) for r in mq.load_dispensations(spark, f"{data_dir}/sf0.001").collect())
-    assert got == want
-    assert len(committed_versions(spark, f"{root}/out")) >= 3
-
-
-def test_replayed_version_changes_nothing(spark):
-    root = tempfile.mkdtemp(prefix="rxstream-table-")
-    schema = "message_id string, code string"
-    v0 = spark.createDataFrame([("a", "x"), ("b", "y")], schema)
-    v1 = spark.createDataFrame([("a", None), ("c", "z")], schema)
-    upsert_table(spark, v0, root, ["message_id"], 0)
-    upsert_table(spark, v1, root, ["message_id"], 1)
-    once = sorted(tuple(r) for r in read_table(spark, root).collect())
-    upsert_table(spark, v1, root, ["message_id"], 1)
-    assert sorted(tuple(r) for r in read_table(spark, root).collect()) == once == [("a", None), ("b", "y"), ("c", "z")]
+@pytest.mark.parametrize("stream, batch", [
+    (sq.stream_load_prescriptions, mq.load_prescriptions),
+    (sq.stream_load_dispensations, lambda s, d: mq.load_dispensations(s, d, now=dp.DUMP_RUN_TIME)),
+    (sq.stream_load_prescription_acks, mq.load_prescription_acks),
+    (sq.stream_load_dispensation_acks, mq.load_dispensation_acks),
+    (sq.stream_route_prescriptions, mq.route_prescriptions),
+    (sq.stream_route_prescription_acks, mq.route_prescription_acks),
+    (sq.stream_dispensations_into_state, st.merge_dispensations_into_state),
+])
+def test_streams_over_part_files_equal_batch_runs(spark, split_dumps, stream, batch):
+    expected = rows(batch(spark, split_dumps))
+    assert expected and rows(stream(spark, split_dumps)) == expected
+
+
+def test_issue_stream_holds_what_each_job_rejects(spark, split_dumps):
+    frames = {name: dp.frames(spark, split_dumps, name) for name in dp.ALL_TOPICS}
+    expected = Counter()
+    for job, found in {
+        "load_prescriptions": ld.prescription_issues(frames[dp.PRESCRIPTIONS]),
+        "load_dispensations": ld.issues(ld.stage_dispensations(frames[dp.DISPENSATIONS])).distinct(),
+        "load_prescription_acks": ld.ack_issues(frames[dp.PRESCRIPTION_ACKS]),
+        "load_dispensation_acks": ld.ack_issues(frames[dp.DISPENSATION_ACKS]),
+        "route_prescriptions": ld.route_issues(frames[dp.PRESCRIPTIONS]),
+        "route_prescription_acks": ld.route_issues(frames[dp.PRESCRIPTION_ACKS]),
+    }.items():
+        expected += Counter((job, *r) for r in found.collect())
+    assert expected and rows(sq.stream_message_issues(spark, split_dumps)) == expected
+
+
+def test_hourly_traffic_counts_distinct_object_frames(spark, split_dumps):
+    d = rp._objects(spark, split_dumps, dp.PRESCRIPTIONS, dp.DISPENSATIONS).select("topic", "partition", "offset", "arrival_ts").distinct()
+    expected = Counter((r.topic, r.arrival_ts.replace(minute=0, second=0, microsecond=0)) for r in d.collect())
+    got = Counter()
+    for r in sq.stream_hourly_facility_traffic(spark, split_dumps).collect():
+        got[r.topic, r.hour] += r.frames
+    assert expected and got == expected
+
+
+def test_a_stopped_job_resumes_where_it_was(spark, split_dumps, tmp_path):
+    """Part files arrive between two runs; the second run adds only these, and a third adds nothing."""
+    dumps, root = f"{tmp_path}/dumps", f"{tmp_path}/run"
+    frames = dp.frames(spark, split_dumps, dp.PRESCRIPTIONS)
+    middle = frames.approxQuantile("offset", [0.5], 0.0)[0]
+    frames.where(F.col("offset") <= middle).write.parquet(dp.dump_path(dumps, dp.PRESCRIPTIONS))
+    first = rows(sq.stream_load_prescriptions(spark, dumps, root))
+    frames.where(F.col("offset") > middle).write.mode("append").parquet(dp.dump_path(dumps, dp.PRESCRIPTIONS))
+    expected = rows(mq.load_prescriptions(spark, split_dumps))
+    assert 0 < first.total() < expected.total()
+    assert rows(sq.stream_load_prescriptions(spark, dumps, root)) == expected
+    assert rows(sq.stream_load_prescriptions(spark, dumps, root)) == expected
+
+
+def test_all_jobs_report_what_they_hold_and_repeat_it(spark, split_dumps, tmp_path):
+    root = str(tmp_path)
+    report = {r.job: r for r in sq.run_all_jobs(spark, split_dumps, root).collect()}
+    assert report["load_dispensations"].accepted == mq.load_dispensations(spark, split_dumps).count()
+    for job, dump in (("load_prescriptions", dp.PRESCRIPTIONS), ("route_prescriptions", dp.PRESCRIPTIONS), ("route_prescription_acks", dp.PRESCRIPTION_ACKS)):
+        frames = dp.frames(spark, split_dumps, dump).select("partition", "offset").distinct().count()
+        assert report[job].accepted + report[job].quarantined == frames
+    assert {r.job: r for r in sq.run_all_jobs(spark, split_dumps, root).collect()} == report
+
+
+def test_all_streams_start_from_the_stored_table(spark, split_dumps):
+    report = {r.job: r.delivered for r in sq.run_all_streams(spark, split_dumps).collect()}
+    assert report["load_dispensations"] == st.merge_dispensations_into_state(spark, split_dumps).count()
+
+
+SCHEMA = "message_id string, code string"
+
+
+def test_replayed_batch_changes_nothing_and_new_streams_add(spark, tmp_path):
+    root = str(tmp_path)
+
+    def upsert(values, source, batch_id):
+        upsert_table(spark, spark.createDataFrame(values, SCHEMA), root, ["message_id"], source, batch_id)
+        return sorted(tuple(r) for r in read_table(spark, root, SCHEMA).collect())
+
+    assert upsert([("a", "x"), ("b", "y")], "one", 0) == [("a", "x"), ("b", "y")]
+    once = upsert([("a", None), ("c", "z")], "one", 1)
+    assert once == [("a", None), ("b", "y"), ("c", "z")]
+    assert upsert([("a", "late"), ("d", "late")], "one", 0) == once
+    assert upsert([("d", "w")], "another stream", 0) == [*once, ("d", "w")]
+    assert committed_versions(spark, root) == [0, 1, 2]
+
+
+def _stream_of(spark, values, folder):
+    """A stream of made-up prescriptions, one for each value."""
+    make_frames(spark, [(v, "prescriptions", 0, i) for i, v in enumerate(values)]).coalesce(1).write.parquet(folder)
+    return spark.readStream.schema(FRAME_SCHEMA).parquet(folder)
+
+
+# Made up for the test.
+GOOD = json.dumps({"msh": {"timestamp": "2026-01-01 10:00:00"}, "prescriptionUuid": "00000000-0000-0000-0000-000000000001"})
+
+
+def test_fail_fast_stream_stops_and_writes_nothing(spark, tmp_path):
+    query = run_stream(stream_jobs()["load_prescriptions"], _stream_of(spark, [GOOD, "not json"], f"{tmp_path}/in"),
+                       f"{tmp_path}/out", f"{tmp_path}/checkpoint", on_error=None)
+    with pytest.raises(StreamingQueryException, match="malformed_json: topic prescriptions partition 0 offset 1"):
+        query.awaitTermination()
+    assert read_appended(spark, f"{tmp_path}/out", PRESCRIPTION_NEW.ddl).count() == 0
+
+
+def test_rows_go_to_a_delivery_function_again_until_it_succeeds(spark, tmp_path):
+    calls = []
+
+    def deliver(batch):
+        calls.append(batch.count())
+        if len(calls) < 3:
+            raise OSError("the database is away")
+
+    run_stream(stream_jobs()["load_prescriptions"], _stream_of(spark, [GOOD], f"{tmp_path}/in"), deliver, f"{tmp_path}/checkpoint").awaitTermination()
+    assert calls == [1, 1, 1]
+
+
+def test_five_retries_follow_the_first_attempt():
+    calls = []
+
+    def fail():
+        calls.append(1)
+        raise OSError
+
+    with pytest.raises(OSError):
+        with_retries(fail, backoff_s=0)
+    assert len(calls) == 6
+
+
+def test_merge_statement_upserts_incoming_rows():
+    with duckdb.connect() as db:
+        columns = ", ".join(f'"{c}" VARCHAR' + " PRIMARY KEY" * (c == DISPENSATION.key) for c in DISPENSATION.column_names)
+        db.execute(f"CREATE TABLE dispensation ({columns})")
+        db.execute("CREATE TABLE incoming AS FROM dispensation")
+        db.execute("INSERT INTO dispensation (message_id, hmis_code, regimen_code) VALUES ('a', 'old', 'old'), ('b', 'old', 'old')")
+        db.execute("INSERT INTO incoming (message_id, hmis_code) VALUES ('a', 'new'), ('c', 'new')")
+        db.execute(merge_statement("dispensation", "incoming", DISPENSATION.column_names, DISPENSATION.key))
+        got = db.execute("SELECT message_id, hmis_code, regimen_code FROM dispensation ORDER BY 1").fetchall()
+    assert got == [("a", "new", None), ("b", "old", "old"), ("c", "new", None)]
