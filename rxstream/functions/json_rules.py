@@ -96,6 +96,11 @@ def as_size(v: Column, shape: Column | None = None) -> Column:
     ).cast("int")
 
 
+def as_entries(v: Column, shape: Column | None = None) -> Column:
+    """The elements of an array as variants; NULL for anything else."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 # Reading rules by name, and whether each needs the value's shape.
-RULES = {"text": as_text, "nullable_text": as_nullable_text, "int": as_int, "size": as_size}
+RULES = {"text": as_text, "nullable_text": as_nullable_text, "int": as_int, "size": as_size, "entries": as_entries}
 SHAPED_RULES = frozenset({"text", "nullable_text"})

@@ -52,7 +52,7 @@ def header_fields(facility: bool = True) -> dict[str, tuple[str, str]]:
 def read_fields(decoded: DataFrame, fields: Mapping[str, tuple[str, str]], doc: str = "doc") -> DataFrame:
     """Add one column per field of ``fields`` (``name -> (path, rule)``) read from ``doc``.
 
-    Rules are ``text``, ``nullable_text``, ``int`` and ``size``.
+    Rules are ``text``, ``nullable_text``, ``int``, ``size`` and ``entries``.
     """
     raw = {name: f"_v_{name}" for name in fields}
     shape = {name: f"_s_{name}" for name, (_, rule) in fields.items() if rule in SHAPED_RULES}

@@ -14,6 +14,8 @@ PRESCRIPTIONS = "rx_msgs"
 DISPENSATIONS = "disp_msgs"
 PRESCRIPTION_ACKS = "rx_ack_msgs"
 DISPENSATION_ACKS = "disp_ack_msgs"
+PAST_PRESCRIPTIONS = "rx_past_msgs"
+PAST_PRESCRIPTION_ACKS = "rx_past_ack_msgs"
 DISPENSATION_STATE = "dispensation_state"
 ALL_TOPICS = (PRESCRIPTIONS, DISPENSATIONS, PRESCRIPTION_ACKS, DISPENSATION_ACKS)
 ACK_TOPICS = (PRESCRIPTION_ACKS, DISPENSATION_ACKS)

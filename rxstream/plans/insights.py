@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxstream.functions.json_rules import as_nullable_text, field
+from rxstream.operators.fields import PRESCRIPTION_DRUGS_PATH
+from rxstream.operators.keyed import latest_per_key
 from rxstream.plans import dumps as dp
 from rxstream.plans import loaders as ld
 from rxstream.plans import reports as rp
+from rxstream.session import working_table
 
 
 def _daily_series(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, day, n``: rows per key and day, with zero for missing days between the key's first and last."""
+    """``keys, day, n``: rows per key and day, with zero for missing days from the key's first one to the last of all rows."""
     counts = rows.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("n"))
-    spans = counts.groupBy(*keys).agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    grid = spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    spans = counts.groupBy(*keys).agg(F.min("day").alias("_lo"))
+    last = counts.select(F.max("day")).scalar()
+    grid = spans.select(*keys, F.explode(F.sequence(F.col("_lo"), last)).alias("day"))
     return grid.join(counts, [*keys, "day"], "left").select(*keys, "day", F.coalesce("n", F.lit(0)).alias("n"))
 
 
@@ -29,14 +34,18 @@ def _day_index(day: Column) -> Column:
 
 
 def facility_volume_forecast(spark: SparkSession, dumps_dir: str, horizon_days: int = 28) -> DataFrame:
-    """Daily prescription counts forecast per facility for the ``horizon_days`` after its last day.
+    """Daily prescription counts forecast per facility for the ``horizon_days`` after the last day of the dump.
+
+    Days without traffic count as zero up to that day, also at its end.  A
+    message dated after its arrival counts on the day it arrived.
 
     Model, per facility: a least-squares linear trend over its daily counts
     plus the mean residual of each weekday, floored at zero.  The fit is
     closed-form from sums, so it is one aggregation for all facilities.
     Columns: ``hmis_code, day, forecast, history_days``.
     """
-    rows = rp.accepted_prescriptions(spark, dumps_dir).select("hmis_code", F.to_date("timestamp").alias("day"))
+    accepted = rp.per_frame(rp.accepted_prescriptions(spark, dumps_dir), "hmis_code", "timestamp", "arrival_ts")
+    rows = accepted.select("hmis_code", F.least(F.to_date("timestamp"), rp.utc_day(F.col("arrival_ts"))).alias("day"))
     series = _daily_series(rows, ["hmis_code"]).withColumn("t", _day_index(F.col("day")))
     fit = series.groupBy("hmis_code").agg(
         F.count(F.lit(1)).alias("history_days"),
@@ -63,26 +72,25 @@ def facility_volume_forecast(spark: SparkSession, dumps_dir: str, horizon_days:
     return out.select("hmis_code", "day", F.greatest(level, F.lit(0.0)).alias("forecast"), "history_days")
 
 
-def facility_volume_anomalies(spark: SparkSession, dumps_dir: str, threshold: float = 3.5, min_days: int = 14) -> DataFrame:
+def facility_volume_anomalies(spark: SparkSession, dumps_dir: str, threshold: float = 3.5) -> DataFrame:
     """Facility days whose frame count per topic departs sharply from the facility's usual level.
 
     Usual level and spread are the median and the median absolute deviation
     (scaled to a standard deviation) of the facility's daily counts on that
     topic, by UTC arrival day; a day is flagged when its robust z-score
     exceeds ``threshold`` (``spike``: duplicate senders, replays) or falls
-    below minus it (``drop``: outages).  Facilities with fewer than
-    ``min_days`` days of history are not judged.  Medians are exact
-    ``percentile_disc`` over at most one value per day.
+    below minus it (``drop``: outages, up to the last day of the dumps).
+    Medians are exact ``percentile_disc`` over one value per day.
     """
     frames = dp.frames(spark, dumps_dir, *dp.ALL_TOPICS)
     staged = ld.stage_routes(frames).where(F.col("reason").isNull() | (F.col("reason") == ld.INVALID_TOPIC))
     rows = staged.select("topic", "partition", "offset", "hmis_code", rp.utc_day(F.col("arrival_ts")).alias("day")).distinct()
     series = _daily_series(rows, ["topic", "hmis_code"])
     med = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n)")
-    center = series.groupBy("topic", "hmis_code").agg(med.alias("median"), F.count(F.lit(1)).alias("days"))
+    center = series.groupBy("topic", "hmis_code").agg(med.alias("median"))
     dev = series.join(center, ["topic", "hmis_code"]).withColumn("_dev", F.abs(F.col("n") - F.col("median")))
     spread = dev.groupBy("topic", "hmis_code").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _dev)").alias("mad"))
-    scored = dev.join(spread, ["topic", "hmis_code"]).where(F.col("days") >= min_days)
+    scored = dev.join(spread, ["topic", "hmis_code"])
     sigma = F.greatest(F.col("mad") * 1.4826, F.lit(1.0))
     scored = scored.withColumn("z", (F.col("n") - F.col("median")) / sigma)
     flagged = scored.where(F.abs(F.col("z")) > threshold)
@@ -93,57 +101,54 @@ def facility_volume_anomalies(spark: SparkSession, dumps_dir: str, threshold: fl
     )
 
 
-def rejection_training_rows(spark: SparkSession, dumps_dir: str) -> DataFrame:
-    """Labelled prescriptions: content features and whether the latest matching ack rejected or errored it."""
-    standing = rp.standing_prescriptions(spark, dumps_dir)
-    accepted = rp.accepted_prescriptions(spark, dumps_dir).where(F.col("message_id") != "")
-    features = accepted.select(
-        F.lower("message_id").alias("id"), "partition", "offset",
-        "regimen_code", "regimen_duration", "prescriptions_count", "sending_application", "receiving_application",
+def content_terms() -> Column:
+    """What a prescription says, as terms: drugs and quantities, also per duration, regimen, duration, number of drugs, applications."""
+    def named(name: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit("")))
+
+    days = named("days", F.col("regimen_duration"))
+    drugs = F.flatten(F.transform(F.coalesce("drugs", F.array().cast("array<variant>")), lambda drug: F.array(
+        named("drug", as_nullable_text(field(drug, "$.drugCode"))),
+        F.concat_ws("&", days, named("quantity", as_nullable_text(field(drug, "$.quantity")))),
+    )))
+    rest = [named("regimen", F.col("regimen_code")), days, named("drugs", F.col("prescriptions_count")),
+            named("from", F.col("sending_application")), named("to", F.col("receiving_application"))]
+    return F.sort_array(F.array_distinct(F.concat(drugs, F.array(*rest))))
+
+
+def rejection_training_rows(spark: SparkSession, dumps_dir: str, messages: str = dp.PAST_PRESCRIPTIONS, acks: str = dp.PAST_PRESCRIPTION_ACKS) -> DataFrame:
+    """Acknowledged prescriptions: the ``terms`` of their content, and as ``label`` whether the latest ack refused them (AE, AR)."""
+    accepted = rp.accepted_prescriptions(spark, dumps_dir, messages, drugs=(PRESCRIPTION_DRUGS_PATH, "entries")).where("message_id <> ''")
+    standing = latest_per_key(accepted.select(F.lower("message_id").alias("id"), "partition", "offset", "arrival_ts", content_terms().alias("terms")), ["id"])
+    answers = ld.load_prescription_acks(dp.frames(spark, dumps_dir, acks)).where("referenced_message_id IS NOT NULL")
+    last = answers.groupBy(F.col("referenced_message_id").alias("id")).agg(
+        F.max(F.struct("timestamp", "message_id", "acknowledgement_code"))["acknowledgement_code"].alias("code")
     )
-    rows = standing.select("id", "partition", "offset").join(features, ["id", "partition", "offset"])
-    acks = ld.load_prescription_acks(dp.frames(spark, dumps_dir, dp.PRESCRIPTION_ACKS))
-    last = acks.where(F.col("referenced_message_id").isNotNull()).groupBy(
-        F.col("referenced_message_id").alias("id")
-    ).agg(F.max(F.struct("timestamp", "message_id", "acknowledgement_code")).alias("_last"))
-    labelled = rows.join(last, "id")
-    label = F.coalesce(F.col("_last.acknowledgement_code").isin("AE", "AR"), F.lit(False)).cast("double")
-    return labelled.select("id", "regimen_code", "regimen_duration", "prescriptions_count",
-                           "sending_application", "receiving_application", label.alias("label"))
-
-
-def ack_rejection_model(spark: SparkSession, dumps_dir: str, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Fit a logistic regression predicting rejection (AE/AR) from prescription content; score held-out rows.
-
-    Prescriptions are split by a hash of their id (stable across runs); the
-    model is fitted on the rest with Spark ML (distributed; categorical
-    fields one-hot encoded, unseen categories kept).  Returns the held-out
-    prescriptions with ``label`` and the model's ``score`` (probability of
-    rejection), from which accuracy or AUC can be computed.
+    refused = F.coalesce(F.col("code").isin("AE", "AR"), F.lit(False))
+    return standing.join(last, "id").select("id", "terms", refused.cast("double").alias("label"))
+
+
+def ack_rejection_model(spark: SparkSession, dumps_dir: str, test_fraction: float = 0.2, seed: int = 7, **dumps: str) -> DataFrame:
+    """Fit a logistic regression that predicts refusal from what a prescription says; score held-out prescriptions.
+
+    It learns from the past half-year's prescriptions and acknowledgements, or
+    from the dumps named as ``messages`` and ``acks``.  Terms are hashed, so no
+    list of drugs or applications is gathered.  Prescriptions are held out by a
+    hash of their id; these are returned as ``message_id``, ``label`` and
+    ``score``, the probability of refusal, from which AUC or accuracy follow.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import HashingTF
     from pyspark.ml.functions import vector_to_array
 
-    data = rejection_training_rows(spark, dumps_dir)
-    bucket = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000)) / 1000.0
-    cats = ["regimen_code", "sending_application", "receiving_application"]
-    for c in cats:
-        # Category names must be non-empty; a missing field reads as ''.
-        data = data.withColumn(c, F.when(F.col(c) == "", F.lit("(empty)")).otherwise(F.col(c)))
-    data = data.withColumn("_held_out", bucket < test_fraction)
-    train = data.where(~F.col("_held_out"))
-    test = data.where(F.col("_held_out"))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                                handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=["regimen_duration", "prescriptions_count", *[f"{c}_oh" for c in cats]],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        F.col("id").alias("message_id"), "label",
-        vector_to_array(F.col("probability"))[1].alias("score"),
+    held_out = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000)) < 1000 * test_fraction
+    data = working_table(rejection_training_rows(spark, dumps_dir, **dumps).withColumn("held_out", held_out), "refusals")
+    stages = [
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=False),
+    ]
+    model = Pipeline(stages=stages).fit(data.where("NOT held_out"))
+    return model.transform(data.where("held_out")).select(
+        F.col("id").alias("message_id"), "label", vector_to_array("probability")[1].alias("score")
     )

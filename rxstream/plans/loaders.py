@@ -29,7 +29,7 @@ invalid_topic          facility code cannot form a topic name (routers)
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,11 +106,12 @@ def _decoded(frames: DataFrame, fields: dict) -> DataFrame:
     return read_fields(d, fields).drop("doc")
 
 
-def stage_prescriptions(frames: DataFrame) -> DataFrame:
+def stage_prescriptions(frames: DataFrame, carried: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Prescription frames flattened into ``prescription_new`` columns with a reason.
 
     Also carries ``patient_text`` (``patientUuid`` as nullable text) for patient reports,
-    and ``issue_value``: the body, kept only for frames that have a reason.
+    and ``issue_value``: the body, kept only for frames that have a reason.  Reports that
+    need more of the body name its fields in ``carried`` (see ``read_fields``).
     """
     d = _decoded(
         frames,
@@ -121,6 +122,7 @@ def stage_prescriptions(frames: DataFrame) -> DataFrame:
             **TIME_FIELD,
             "_uuid_text": ("$.prescriptionUuid", "nullable_text"),
             "patient_text": ("$.patientUuid", "nullable_text"),
+            **(carried or {}),
         },
     )
     d = d.select(
@@ -143,12 +145,15 @@ def stage_prescriptions(frames: DataFrame) -> DataFrame:
         *_FRAME_META,
         *PRESCRIPTION_NEW.column_names,
         "patient_text",
+        *(carried or ()),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("issue_value"),
     )
 
 
-def stage_dispensations(frames: DataFrame, now: dt.datetime | str | Column | None = None) -> DataFrame:
+def stage_dispensations(
+    frames: DataFrame, now: dt.datetime | str | Column | None = None, carried: Mapping[str, tuple[str, str]] | None = None
+) -> DataFrame:
     """Dispensation frames flattened into ``dispensation`` columns with a reason.
 
     A missing or bad header time is not a reason here: the row loads with the
@@ -163,6 +168,7 @@ def stage_dispensations(frames: DataFrame, now: dt.datetime | str | Column | Non
             "dispensation_count": (DISPENSED_DRUGS_PATH, "size"),
             **TIME_FIELD,
             "link_text": ("$.prescriptionUuid", "nullable_text"),
+            **(carried or {}),
         },
     )
     d = d.select("*", parse_header_time(F.col("_ts_text")).alias("_ts"))
@@ -181,6 +187,7 @@ def stage_dispensations(frames: DataFrame, now: dt.datetime | str | Column | Non
         *_FRAME_META,
         *DISPENSATION.column_names,
         "link_text",
+        *(carried or ()),
         "reason",
         "time_issue",
         F.when(F.col("reason").isNotNull() | F.col("time_issue").isNotNull(), F.col("value")).alias("issue_value"),
@@ -188,7 +195,7 @@ def stage_dispensations(frames: DataFrame, now: dt.datetime | str | Column | Non
 
 
 def _stage_acks(frames: DataFrame, table: TableSpec) -> DataFrame:
-    d = _decoded(frames, {**HEADER_FIELDS, **ACK_FIELDS, **TIME_FIELD})
+    d = _decoded(frames, {**HEADER_FIELDS, **ACK_FIELDS, **TIME_FIELD, "detail": ("$.ackDetail", "nullable_text")})
     d = d.select(
         "*",
         parse_header_time(F.col("_ts_text")).alias("_ts"),
@@ -216,6 +223,7 @@ def _stage_acks(frames: DataFrame, table: TableSpec) -> DataFrame:
         *table.column_names,
         "hmis_code",
         "ref_text",
+        "detail",
         (~F.col("_ts_missing") & F.col("_ts").isNull()).alias("bad_time"),
         (~F.col("_ref_missing") & F.col("_ref").isNull()).alias("bad_ref"),
         "reason",
@@ -226,7 +234,7 @@ def _stage_acks(frames: DataFrame, table: TableSpec) -> DataFrame:
 def stage_prescription_acks(frames: DataFrame) -> DataFrame:
     """Prescription acknowledgements flattened into ``prescription_ack`` columns with a reason.
 
-    Also carries ``hmis_code`` (facility of the acknowledged message), ``ref_text``, and
+    Also carries ``hmis_code`` (facility of the acknowledged message), ``ref_text``, ``detail`` (why it was refused), and
     ``bad_time`` / ``bad_ref``: whether the time or the referenced id is present but invalid,
     whatever the first reason.
     """

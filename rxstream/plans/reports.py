@@ -13,13 +13,17 @@ one message id (the empty one) can gather many rows:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxstream.functions import body_kind, canonical_uuid, is_uuid
 from rxstream.operators.decode import with_document
-from rxstream.operators.fields import HEADER_FIELDS, PRESCRIPTION_DRUGS_PATH, TIME_FIELD, read_fields
+from rxstream.operators.fields import DISPENSED_DRUGS_PATH, HEADER_FIELDS, PRESCRIPTION_DRUGS_PATH, TIME_FIELD, read_fields
 from rxstream.operators.keyed import latest_per_key
+from rxstream.functions.json_rules import as_nullable_text, field
 from rxstream.functions.time_rules import parse_header_time
 from rxstream.plans import dumps as dp
 from rxstream.plans import loaders as ld
@@ -46,22 +50,25 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def accepted_prescriptions(spark: SparkSession, dumps_dir: str) -> DataFrame:
-    """Staged prescription frames the loader accepts, one per distinct frame."""
-    staged = ld.stage_prescriptions(dp.frames(spark, dumps_dir, dp.PRESCRIPTIONS))
-    return staged.where(F.col("reason").isNull()).drop("issue_value").distinct()
+def accepted_prescriptions(spark: SparkSession, dumps_dir: str, dump: str = dp.PRESCRIPTIONS, **carried: tuple[str, str]) -> DataFrame:
+    """Staged prescription frames the loader accepts, copies included; ``carried`` names further fields of the body."""
+    return ld.stage_prescriptions(dp.frames(spark, dumps_dir, dump), carried).where(F.col("reason").isNull())
 
 
-def kept_dispensations(spark: SparkSession, dumps_dir: str) -> DataFrame:
-    """Staged dispensation frames the loader keeps (before the per-key reduction), distinct."""
-    staged = ld.stage_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), dp.DUMP_RUN_TIME)
-    return staged.where(F.col("reason").isNull()).drop("issue_value").distinct()
+def kept_dispensations(spark: SparkSession, dumps_dir: str, **carried: tuple[str, str]) -> DataFrame:
+    """Staged dispensation frames the loader keeps (before the per-key reduction), copies included."""
+    frames = dp.frames(spark, dumps_dir, dp.DISPENSATIONS)
+    return ld.stage_dispensations(frames, dp.DUMP_RUN_TIME, carried).where(F.col("reason").isNull())
 
 
 def kept_acks(spark: SparkSession, dumps_dir: str, *names: str) -> DataFrame:
-    """Staged ack frames the ack loaders keep (before the per-key reduction), distinct."""
-    staged = ld.stage_prescription_acks(dp.frames(spark, dumps_dir, *names))
-    return staged.where(F.col("reason").isNull()).drop("issue_value").distinct()
+    """Staged ack frames the ack loaders keep (before the per-key reduction), copies included."""
+    return ld.stage_prescription_acks(dp.frames(spark, dumps_dir, *names)).where(F.col("reason").isNull())
+
+
+def per_frame(staged: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each distinct frame, for counting: only these and the frame's position are shuffled."""
+    return staged.select(*_KEY, *columns).distinct()
 
 
 def standing_prescriptions(spark: SparkSession, dumps_dir: str) -> DataFrame:
@@ -73,6 +80,19 @@ def standing_prescriptions(spark: SparkSession, dumps_dir: str) -> DataFrame:
     return latest_per_key(rows, ["id"])
 
 
+def exact_ranks(values: DataFrame, key: str, value: str, tenths: dict[str, int]) -> DataFrame:
+    """Per ``key``: ``held``, those ``negative``, the ``highest``, and for each name the value at rank ceil(held * tenths / 10).
+
+    Values are counted first, so a key holds one row for each distinct value, however many rows it has.
+    """
+    counts = values.groupBy(key, value).agg(F.count("*").alias("_n"))
+    by_value = Window.partitionBy(key).orderBy(value)
+    ranked = counts.select(key, value, "_n", F.sum("_n").over(by_value).alias("_upto"), F.sum("_n").over(Window.partitionBy(key)).alias("held"))
+    at = {name: F.min(F.when(F.col("_upto") * 10 >= F.col("held") * t, F.col(value))) for name, t in tenths.items()}
+    negative = F.sum(F.when(F.col(value) < 0, F.col("_n")).otherwise(0)).alias("negative")
+    return ranked.groupBy(key, "held").agg(negative, F.max(value).alias("highest"), *[column.alias(name) for name, column in at.items()])
+
+
 def _acks_by_reference(acks: DataFrame) -> DataFrame:
     """Per referenced id: number of acks, and code and time of the latest (ties: greatest ack id)."""
     latest = F.max(F.struct("timestamp", "message_id", "acknowledgement_code"))
@@ -137,34 +157,33 @@ def offset_gaps(spark: SparkSession, dumps_dir: str, bucket_width: int = 1 << 16
     )
 
 
-def _message_ids(spark: SparkSession, dumps_dir: str, *names: str, keep_value: bool = False) -> DataFrame:
+def _message_ids(spark: SparkSession, dumps_dir: str, *names: str, also: tuple[Column, ...] = ()) -> DataFrame:
     """Distinct frames whose body is a JSON object, with ``message_id`` as text."""
     d = _objects(spark, dumps_dir, *names)
     d = read_fields(d, {"message_id": HEADER_FIELDS["message_id"]})
-    cols = [*_KEY, "arrival_ts", "message_id"] + (["value"] if keep_value else [])
-    return d.select(*cols).distinct()
+    return d.select(*_KEY, "arrival_ts", "message_id", *also).distinct()
 
 
 def resent_messages(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Message ids carried by two or more distinct frames of a topic, and whether the content changed.
 
-    Content is compared by the least and greatest body text, which differ
-    exactly when not all bodies are identical.
+    Bodies are compared by a 64-bit hash, taken before anything is shuffled:
+    the least and greatest hash differ when not all bodies are identical.
     """
-    ids = _message_ids(spark, dumps_dir, *dp.ALL_TOPICS, keep_value=True).where(F.col("message_id") != "")
+    ids = _message_ids(spark, dumps_dir, *dp.ALL_TOPICS, also=(F.xxhash64("value").alias("_body"),)).where(F.col("message_id") != "")
     per_partition = ids.groupBy("topic", "message_id", "partition").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("arrival_ts").alias("_first"),
         F.max("arrival_ts").alias("_last"),
-        F.min("value").alias("_vmin"),
-        F.max("value").alias("_vmax"),
+        F.min("_body").alias("_least"),
+        F.max("_body").alias("_greatest"),
     )
     per_id = per_partition.groupBy("topic", "message_id").agg(
         F.sum("_n").alias("sends"),
         F.count(F.lit(1)).alias("partitions"),
         F.min("_first").alias("first_arrival"),
         F.max("_last").alias("last_arrival"),
-        (F.min("_vmin") != F.max("_vmax")).alias("changed"),
+        (F.min("_least") != F.max("_greatest")).alias("changed"),
     )
     return per_id.where(F.col("sends") >= 2).select(
         "topic", "message_id", F.col("sends").cast("bigint").alias("sends"), "partitions",
@@ -227,15 +246,15 @@ def sender_application_variants(spark: SparkSession, dumps_dir: str) -> DataFram
     return names.select(fold_name(F.col("name")).alias("norm"), "name", "frames")
 
 
-def _fold(names):
-    import unicodedata
+def fold_name(names: Column) -> Column:
+    """NFKC compatibility folding, trimming and upper-casing of names (a vectorised pandas function)."""
 
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())
+    def fold(batch):
+        import unicodedata
 
+        return batch.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())
 
-def fold_name(names: Column) -> Column:
-    """NFKC compatibility folding, trimming and upper-casing of names (a vectorised pandas function)."""
-    return F.pandas_udf(_fold, "string")(names)
+    return F.pandas_udf(fold, "string")(names)
 
 
 # --------------------------------------------------------------------------- traffic
@@ -243,13 +262,9 @@ def fold_name(names: Column) -> Column:
 
 def facility_daily_volume(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Loaded rows and distinct message ids per topic, facility and message day (resends included)."""
-    cols = ["hmis_code", "message_id", "timestamp", *_KEY]
-    rows = (
-        accepted_prescriptions(spark, dumps_dir).select(*cols)
-        .unionByName(kept_dispensations(spark, dumps_dir).select(*cols))
-        .unionByName(kept_acks(spark, dumps_dir, *dp.ACK_TOPICS).select(*cols))
-    )
-    rows = rows.select("topic", "hmis_code", F.to_date("timestamp").alias("day"), "message_id")
+    staged = [accepted_prescriptions(spark, dumps_dir), kept_dispensations(spark, dumps_dir), kept_acks(spark, dumps_dir, *dp.ACK_TOPICS)]
+    used = [d.select(*_KEY, "hmis_code", F.to_date("timestamp").alias("day"), "message_id") for d in staged]
+    rows = reduce(DataFrame.unionByName, used).distinct()
     per_id = rows.groupBy("topic", "hmis_code", "day", "message_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_id.groupBy("topic", "hmis_code", "day").agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_ids")
@@ -261,9 +276,10 @@ def facility_topic_volume(spark: SparkSession, dumps_dir: str) -> DataFrame:
 
     Payloads are compared by their SHA-256 digest, so the shuffle moves 32 bytes per row, not the text.
     """
-    rx = ld.route(dp.frames(spark, dumps_dir, dp.PRESCRIPTIONS)).select("topic", "value", F.lit(1).alias("_rx"))
-    ack = ld.route(dp.frames(spark, dumps_dir, dp.PRESCRIPTION_ACKS)).select("topic", "value", F.lit(0).alias("_rx"))
-    both = rx.unionByName(ack).select("topic", F.sha2("value", 256).alias("_digest"), "_rx")
+    staged = ld.stage_routes(dp.frames(spark, dumps_dir, dp.PRESCRIPTIONS, dp.PRESCRIPTION_ACKS)).where(F.col("reason").isNull())
+    both = staged.select(*_KEY, "facility_topic", F.sha2("value", 256).alias("_digest")).distinct().select(
+        F.col("facility_topic").alias("topic"), "_digest", (F.col("topic") == dp.TOPIC_OF[dp.PRESCRIPTIONS]).cast("int").alias("_rx")
+    )
     per_value = both.groupBy("topic", "_digest").agg(F.sum("_rx").alias("_p"), F.sum(1 - F.col("_rx")).alias("_a"))
     return per_value.groupBy("topic").agg(
         F.sum("_p").cast("bigint").alias("prescriptions"),
@@ -274,7 +290,7 @@ def facility_topic_volume(spark: SparkSession, dumps_dir: str) -> DataFrame:
 
 def top_facilities_by_volume(spark: SparkSession, dumps_dir: str, top: int = 20) -> DataFrame:
     """The facilities sending the most loaded prescriptions, ranked; ties by code."""
-    counts = accepted_prescriptions(spark, dumps_dir).groupBy("hmis_code").agg(F.count(F.lit(1)).alias("prescriptions"))
+    counts = per_frame(accepted_prescriptions(spark, dumps_dir), "hmis_code").groupBy("hmis_code").agg(F.count(F.lit(1)).alias("prescriptions"))
     ranked = counts.orderBy(F.col("prescriptions").desc(), F.col("hmis_code").asc()).limit(top)
     w = Window.orderBy(F.col("prescriptions").desc(), F.col("hmis_code").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "hmis_code", "prescriptions")
@@ -318,6 +334,12 @@ def dispensation_ack_status(spark: SparkSession, dumps_dir: str) -> DataFrame:
     return _ack_status(keyed, acks)
 
 
+def _without_match(rows: DataFrame, known: DataFrame, column: str, also: Sequence[str] = ()) -> DataFrame:
+    """Rows whose ``column`` is null or not in ``known``; null ones need no join, where they would meet in one task."""
+    named = rows.where(F.col(column).isNotNull()).join(known, [*also, column], "left_anti").select(*rows.columns)
+    return named.unionByName(rows.where(F.col(column).isNull()))
+
+
 def orphan_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Acks (of the current ack tables) that refer to no known message of their topic, or to none."""
     known = []
@@ -332,9 +354,7 @@ def orphan_acks(spark: SparkSession, dumps_dir: str) -> DataFrame:
         "topic", F.lit("dispensations-ack")
     )
     acks = rx_acks.unionByName(disp_acks).select("topic", "message_id", "referenced_message_id")
-    return acks.join(known_ids, ["topic", "referenced_message_id"], "left_anti").select(
-        "topic", "message_id", "referenced_message_id"
-    )
+    return _without_match(acks, known_ids, "referenced_message_id", ["topic"])
 
 
 def _ack_latencies(spark: SparkSession, dumps_dir: str) -> DataFrame:
@@ -351,11 +371,9 @@ def _ack_latencies(spark: SparkSession, dumps_dir: str) -> DataFrame:
 def ack_latency_by_facility(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Per facility: acknowledged prescriptions, lower median and greatest latency, and how many were negative."""
     lat = _ack_latencies(spark, dumps_dir)
-    return lat.groupBy("hmis_code").agg(
-        F.count(F.lit(1)).alias("acked"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").cast("bigint").alias("median_latency_s"),
-        F.max("latency").cast("bigint").alias("max_latency_s"),
-        F.count(F.when(F.col("latency") < 0, 1)).alias("negative"),
+    return exact_ranks(lat, "hmis_code", "latency", {"median": 5}).select(
+        "hmis_code", F.col("held").alias("acked"), F.col("median").cast("bigint").alias("median_latency_s"),
+        F.col("highest").cast("bigint").alias("max_latency_s"), "negative",
     )
 
 
@@ -377,6 +395,17 @@ def approx_ack_latency_quantiles(spark: SparkSession, dumps_dir: str, accuracy:
     )
 
 
+def rejection_reasons_by_facility(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """Current refusals (AE, AR) per ack topic, facility, code and stated reason, with the first and last time of each."""
+    kept = kept_acks(spark, dumps_dir, *dp.ACK_TOPICS).select(
+        *_KEY, "arrival_ts", "timestamp", "message_id", "acknowledgement_code", "hmis_code", F.col("detail").alias("reason")
+    )
+    refused = latest_per_key(kept, ["topic", "message_id"]).where(F.col("acknowledgement_code").isin("AE", "AR"))
+    return refused.groupBy("topic", "hmis_code", "acknowledgement_code", "reason").agg(
+        F.count("*").alias("acks"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
 def ack_code_daily_summary(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Acks per topic, day and code over the current ack tables (a NULL code is its own group)."""
     rx = ld.load_prescription_acks(dp.frames(spark, dumps_dir, dp.PRESCRIPTION_ACKS)).withColumn(
@@ -394,17 +423,21 @@ def ack_code_daily_summary(spark: SparkSession, dumps_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- prescriptions and dispensations
 
 
-def _current_dispensations_with_links(spark: SparkSession, dumps_dir: str) -> DataFrame:
-    kept = kept_dispensations(spark, dumps_dir)
-    cols = ["partition", "offset", "arrival_ts", "message_id", "hmis_code", "timestamp", "link_text"]
-    current = latest_per_key(kept.select(*cols), ["message_id"])
+def current_dispensations(spark: SparkSession, dumps_dir: str, entries: Column | None = None) -> DataFrame:
+    """The current dispensation table's frames, with ``link``, the prescription dispensed against.
+
+    ``entries`` reads what a report needs of the variants ``drugs``, the frame's dispensed drugs.
+    """
+    kept = kept_dispensations(spark, dumps_dir, **({} if entries is None else {"drugs": (DISPENSED_DRUGS_PATH, "entries")}))
+    cols = ["partition", "offset", "arrival_ts", "message_id", "hmis_code", "timestamp", "time_issue", "link_text"]
+    current = latest_per_key(kept.select(*cols, *([] if entries is None else [entries.alias("drugs")])), ["message_id"])
     return current.withColumn("link", canonical_uuid(F.col("link_text")))
 
 
 def prescriptions_dispensed(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Per loaded prescription UUID: dispensations made against it and the first one's time."""
     uuids = accepted_prescriptions(spark, dumps_dir).select("prescription_uuid").distinct()
-    disp = _current_dispensations_with_links(spark, dumps_dir).where(F.col("link").isNotNull())
+    disp = current_dispensations(spark, dumps_dir).where(F.col("link").isNotNull())
     per_link = disp.groupBy(F.col("link").alias("prescription_uuid")).agg(
         F.count(F.lit(1)).alias("dispensations"), F.min("timestamp").alias("first_dispensed")
     )
@@ -416,11 +449,31 @@ def prescriptions_dispensed(spark: SparkSession, dumps_dir: str) -> DataFrame:
     )
 
 
+def dispensation_prescription_lag(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """Per facility: prescriptions, those dispensed, and the seconds from prescription to first dispensation.
+
+    The first frame to arrive stands for a prescription, as resends can carry
+    altered times.  Dispensations without a usable time of their own are ignored.
+    """
+    first = F.min(F.struct("arrival_ts", "partition", "offset", "hmis_code", "timestamp"))
+    prescriptions = accepted_prescriptions(spark, dumps_dir).groupBy(F.col("prescription_uuid").alias("link")).agg(first.alias("first"))
+    given = current_dispensations(spark, dumps_dir).where(F.col("link").isNotNull() & F.col("time_issue").isNull())
+    given = given.groupBy("link").agg(F.min("timestamp").alias("given"))
+    lag = ntz_seconds(F.col("given")) - ntz_seconds(F.col("first.timestamp"))
+    lags = prescriptions.join(given, "link", "left").select("first.hmis_code", lag.alias("lag"))
+    counts = lags.groupBy("hmis_code").agg(F.count("*").alias("prescriptions"))
+    ranks = exact_ranks(lags.where(F.col("lag").isNotNull()), "hmis_code", "lag", {"median_lag_s": 5, "p90_lag_s": 9})
+    return counts.join(ranks, "hmis_code", "left").select(
+        "hmis_code", "prescriptions", F.coalesce("held", F.lit(0)).alias("dispensed"), F.coalesce("negative", F.lit(0)).alias("negative"),
+        "median_lag_s", "p90_lag_s", F.col("highest").alias("max_lag_s"),
+    )
+
+
 def dispensations_without_prescription(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Current dispensations whose prescription link is missing, invalid or unknown."""
     uuids = accepted_prescriptions(spark, dumps_dir).select(F.col("prescription_uuid").alias("link")).distinct()
-    disp = _current_dispensations_with_links(spark, dumps_dir)
-    return disp.join(uuids, "link", "left_anti").select("message_id", "hmis_code", "link_text")
+    disp = current_dispensations(spark, dumps_dir)
+    return _without_match(disp, uuids, "link").select("message_id", "hmis_code", "link_text")
 
 
 def patient_prescription_history(spark: SparkSession, dumps_dir: str) -> DataFrame:
@@ -462,16 +515,9 @@ def heavy_hitter_drug_codes(spark: SparkSession, dumps_dir: str, share: float =
     are few distinct codes however many entries); the total comes from a
     scalar subquery over the same counts.
     """
-    staged = ld.stage_prescriptions(dp.frames(spark, dumps_dir, dp.PRESCRIPTIONS))
-    ok = staged.where(F.col("reason").isNull()).select(*_KEY).distinct()
-    docs = with_document(dp.frames(spark, dumps_dir, dp.PRESCRIPTIONS)).where(F.col("doc").isNotNull())
-    entries = docs.select(
-        *_KEY, F.posexplode(F.try_variant_get(F.col("doc"), PRESCRIPTION_DRUGS_PATH, "array<variant>")).alias("_pos", "entry")
-    )
-    entries = read_fields(entries, {"drug_code": ("$.drugCode", "nullable_text")}, doc="entry")
-    # (frame, position) names one entry, so copies of a frame collapse here.
-    coded = entries.where(F.col("drug_code").isNotNull()).select(*_KEY, "_pos", "drug_code").distinct()
-    coded = coded.join(ok, _KEY, "left_semi")
+    staged = accepted_prescriptions(spark, dumps_dir, drugs=(PRESCRIPTION_DRUGS_PATH, "entries"))
+    codes = F.transform("drugs", lambda drug: as_nullable_text(field(drug, "$.drugCode")))
+    coded = staged.select(*_KEY, codes.alias("codes")).distinct().select(F.explode("codes").alias("drug_code")).where("drug_code IS NOT NULL")
     counts = coded.groupBy("drug_code").agg(F.count(F.lit(1)).alias("entries_est"))
     total = counts.select(F.sum("entries_est")).scalar()
     return counts.where(F.col("entries_est") >= F.lit(share) * total)

@@ -28,6 +28,24 @@ def merge_dispensations_into_state(spark: SparkSession, dumps_dir: str) -> DataF
     return merge_rows(state, loaded, [DISPENSATION.key])
 
 
+def dispensation_table_changes(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """The rows of the stored dispensation table that the dump adds or alters, with the names of the altered columns.
+
+    Values are compared exactly, two nulls being equal.  Adding or replacing
+    these rows in the stored table gives the table after the load.
+    """
+    stored = DISPENSATION.select(dp.table(spark, dumps_dir, dp.DISPENSATION_STATE)).alias("old")
+    loaded = ld.load_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), dp.DUMP_RUN_TIME).alias("new")
+    both = loaded.join(stored, F.col("new.message_id") == F.col("old.message_id"), "left")
+    names = [c for c in DISPENSATION.column_names if c != DISPENSATION.key]
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in names]))
+    new = F.col("old.message_id").isNull()
+    rows = both.select(
+        F.when(new, "insert").otherwise("update").alias("change"), F.when(~new, changed).alias("changed_columns"), "new.*"
+    )
+    return rows.where("changed_columns IS NULL OR size(changed_columns) > 0")
+
+
 def replay_dispensations_daily(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Each UTC arrival day's effect when the dump is applied one day at a time, in order.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -85,7 +88,7 @@ def test_upsert_tables_have_one_row_per_key(spark, dumps):
 def test_merge_keeps_unloaded_state_rows_and_is_idempotent(spark, dumps):
     merged = st.merge_dispensations_into_state(spark, dumps)
     state = dp.table(spark, dumps, dp.DISPENSATION_STATE)
-    loaded = mq.load_dispensations(spark, dumps)
+    loaded = mq.load_dispensations(spark, dumps, now=dp.DUMP_RUN_TIME)
     ids = state.select("message_id").union(loaded.select("message_id")).distinct().count()
     assert merged.count() == ids
     from rxstream.sinks.tables import merge_rows
@@ -125,9 +128,15 @@ def test_approximate_distinct_messages_within_bounds(spark, dumps):
 
 
 def test_heavy_hitters_match_exact_shares(spark, dumps):
-    got = {r.drug_code: r.entries_est for r in rp.heavy_hitter_drug_codes(spark, dumps).collect()}
-    total = sum(got.values())
-    assert all(v >= 0 for v in got.values()) and (not got or total > 0)
+    accepted = rp.per_frame(rp.accepted_prescriptions(spark, dumps))
+    bodies = mq.read_message_frames(spark, dumps).join(accepted, ["topic", "partition", "offset"]).select("value").collect()
+    counts = Counter()
+    for (value,) in bodies:
+        prescription = json.loads(value).get("prescription")
+        drugs = prescription.get("prescriptionDrugs") if isinstance(prescription, dict) else None
+        counts.update(d["drugCode"] for d in (drugs if isinstance(drugs, list) else []) if isinstance(d, dict) and d.get("drugCode") is not None)
+    expected = {code: n for code, n in counts.items() if n >= 0.01 * counts.total()}
+    assert expected and {r.drug_code: r.entries_est for r in rp.heavy_hitter_drug_codes(spark, dumps).collect()} == expected
 
 
 def test_top_facilities_are_ranked(spark, dumps):

@@ -188,7 +188,8 @@ def test_latest_per_key_matches_brute_force(spark):
 
 def test_loader_plans_parse_each_body_once(spark):
     frames = make_frames(spark, [(rx(), "prescriptions", 0, 0)])
-    for df in (ld.load_prescriptions(frames), ld.load_dispensations(frames, NOW), ld.route(frames)):
+    # Routed frames take one of two branches, depending on whether they have copies.
+    for df, branches in ((ld.load_prescriptions(frames), 1), (ld.load_dispensations(frames, NOW), 1), (ld.route(frames), 2)):
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("parseJson(concat([") == 1
+        assert plan.count("parseJson(concat([") == branches
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

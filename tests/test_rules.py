@@ -71,6 +71,11 @@ BODY_CASES = [
     ("[1]]", None),
     ("[1]] ", None),
     ('{"a":1},{"b":2}', None),
+    ('{"a":1}] xyz', None),
+    ("1] [2", None),
+    ('{"msh":{"hmisCode":"1"}}] trailing', None),
+    ('1, "x"', None),
+    ('"a string with \\"quotes\\", and ]"', "string"),
     ("[1] ", "array"),
     (' {"a":1}\n', "object"),
 ]
