@@ -50,7 +50,9 @@ def frame_stream(spark: SparkSession, dumps_dir: str, *names: str, max_files_per
     reader = spark.readStream.schema(FRAME_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reduce(DataFrame.unionByName, [reader.parquet(dump_path(dumps_dir, name)) for name in names])
+    # Spark streams a single file only if a pattern names it.
+    paths = [dump_path(dumps_dir, name).removesuffix("t") + "[t]" for name in names]
+    return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths])
 
 
 def table(spark: SparkSession, dumps_dir: str, name: str) -> DataFrame:

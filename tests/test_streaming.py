@@ -53,6 +53,11 @@ def test_streams_over_part_files_equal_batch_runs(spark, split_dumps, stream, ba
     assert expected and rows(stream(spark, split_dumps)) == expected
 
 
+def test_a_dump_may_be_one_file(spark, data_dir):
+    dumps = f"{data_dir}/sf0.001"
+    assert rows(sq.stream_load_prescription_acks(spark, dumps)) == rows(mq.load_prescription_acks(spark, dumps))
+
+
 def test_issue_stream_holds_what_each_job_rejects(spark, split_dumps):
     frames = {name: dp.frames(spark, split_dumps, name) for name in dp.ALL_TOPICS}
     expected = Counter()
