@@ -197,7 +197,7 @@ def group_near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     prints = staged(texts.mapInArrow(take, texts.drop("text").schema.add("fingerprint", "long")), "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct")
-    labels = components(link_fingerprints(distinct, radius))
+    labels = components(staged(link_fingerprints(distinct, radius), "close"))
     linked = distinct.join(labels, F.col("fingerprint") == F.col("node")).select("fingerprint", "first_id", "label")
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
     renamed = linked.join(smallest, "label").select("fingerprint", "component_id")
