@@ -106,10 +106,12 @@ def mix_sources(
     queued = _running_total(
         sizes.withColumn("turn", turn).withColumn("slice", F.pmod("turn", F.lit(slices))), ["source"], "slice", ["turn"], "size", "end"
     )
+    # A source without words has no target and takes up nothing; its documents are served at any time.
+    spread = F.pmod("turn", F.lit(1 << 20)) / float(1 << 20)
     served = (
         queued.alias("q").join(targets.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source")))
         .select("id", "q.source", "key", "size", "turn", "slice", F.col("place").alias("queue_place"), "end", "source_size", "target", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))).alias("pass"))
-        .withColumn("finish", F.coalesce(F.try_divide(F.col("pass") * F.col("source_size") + F.col("end"), F.col("target")), F.lit(0.0)))
+        .withColumn("finish", F.coalesce(F.try_divide(F.col("pass") * F.col("source_size") + F.col("end"), F.col("target")), spread))
         .withColumn("tick", F.floor(F.col("finish") * slices))
     )
     served = staged(served, "queues")
