@@ -202,6 +202,8 @@ def group_near_duplicates(
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
     renamed = linked.join(smallest, "label").select("fingerprint", "component_id")
     firsts = distinct.join(renamed, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Read back as a table, so that Spark can split the join where many documents share a fingerprint.
+    firsts = staged(firsts, "components")
     return prints.join(firsts, "fingerprint").select(
         F.col("id").alias(id_column), "key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
