@@ -1,7 +1,7 @@
 """Column expressions that read JSON message bodies.
 
 A body is parsed once into a ``VARIANT`` document; every field is then read
-by path.  The reading rules follow the loaders' contract for each kind of
+by path.  The reading rules follow the loaders' needs for each kind of
 output column:
 
 * text: a missing field, an object or an array reads as ``''``; a JSON
