@@ -19,15 +19,14 @@ TEXTS = [
 ]
 
 
-def plain_model(texts, frequent_word):
-    """Every probability of the model, by dictionaries; words of a smaller share than ``frequent_word`` are one context."""
+def plain_model(texts):
+    """Every probability of the model, by dictionaries."""
     def tokens(text):
         return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
     training = [tokens(t) for _, t, out in texts if not out]
     words = Counter(w for t in training for w in t)
-    context = lambda v: v if words[v] >= max(1, frequent_word * sum(words.values())) else "any rare word"
-    pairs = Counter((context(v), w) for t in training for v, w in zip([None, *t], t))
+    pairs = Counter((v, w) for t in training for v, w in zip([None, *t], t))
 
     def cut(counts):
         n = Counter(counts.values())
@@ -46,7 +45,7 @@ def plain_model(texts, frequent_word):
         return word_cut(words[w]) / total if w in words else unknown
 
     def after(v, w):
-        behind = {b: c for (a, b), c in pairs.items() if a == context(v)}
+        behind = {b: c for (a, b), c in pairs.items() if a == v}
         if not behind:
             return alone(w)
         held, cut_held = sum(behind.values()), sum(map(pair_cut, behind.values()))
@@ -58,11 +57,11 @@ def plain_model(texts, frequent_word):
     return tokens, words, after
 
 
-@pytest.mark.parametrize("frequent_word, frequent_pair", [(1e-6, 1e-4), (0.05, 0.1)])
+@pytest.mark.parametrize("frequent_word, frequent_pair", [(1e-6, 1e-4), (0.05, 0.1), (2, 2)])
 def test_scores_are_those_of_an_exactly_normalised_model(spark, monkeypatch, frequent_word, frequent_pair):
     monkeypatch.setattr(language_model, "FREQUENT_WORD", frequent_word)
     monkeypatch.setattr(language_model, "FREQUENT_PAIR", frequent_pair)
-    tokens, words, after = plain_model(TEXTS, frequent_word)
+    tokens, words, after = plain_model(TEXTS)
     for context in [*words, "unknown word"]:
         assert sum(after(context, w) for w in words) + after(context, "unknown word") == pytest.approx(1)
 
