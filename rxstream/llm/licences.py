@@ -1,7 +1,7 @@
 """Find the licences that texts name, sentence by sentence.
 
-Each sentence is normalised and looked up among known licence sentences, which gives
-it an identifier.  The identifiers of a text, in order, are then matched against
+One pattern finds the known licence sentences in a text, also where line breaks, comment
+marks or other punctuation part their words.  Each has an identifier.  The identifiers of a text, in order, are then matched against
 licence rules: ordered lists of identifiers, the most specific first.
 """
 
@@ -61,6 +61,17 @@ def normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _known_sentences() -> str:
+    """A pattern for each known sentence that stands by itself.
+
+    It starts with a line or behind the end of a sentence, and ends likewise.  Where
+    several would match at one place, the longest does.
+    """
+    forms = sorted((form for form, _ in SENTENCES), key=len, reverse=True)
+    words = "|".join(form.replace(" ", r"[^\p{L}\p{N}]++") for form in forms)
+    return rf"(?imd)(?:^|(?<=[.!?:;]\s))[^\p{{L}}\p{{N}}\n]*+(?:{words})(?![\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}\n]*?(?:(?<=[.!?:;])(?=\s)|$)"
+
+
 def _matched(identifiers: Column) -> Column:
     """A struct of the licences that the rules find in a list of identifiers, and the identifiers left over.
 
@@ -84,24 +95,20 @@ def find_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
     """One row for each document with a known licence sentence.
 
     ``licences`` lists the licences whose rules match (each once, in the order of the
-    rules), ``sentences`` the recognised sentences with their place, identifier and
-    text, and ``unmatched`` the identifiers that no rule used.  A sentence ends at
-    ``.``, ``!``, ``?``, ``:`` or ``;`` before white space, or at an empty line; one that
-    runs over several lines is known as a whole, or else line by line.  Null and empty
-    texts have no sentences.  Rows with the same id and text count as one document.
+    rules), ``sentences`` the recognised sentences with their place among these, identifier
+    and text, and ``unmatched`` the identifiers that no rule used.  A sentence stands between
+    line breaks or ends of sentences (``.``, ``!``, ``?``, ``:`` or ``;`` before white space),
+    and may hold such itself.  Null and empty texts have no sentences.  Rows with the same id
+    and text count as one document.
     """
     known = F.broadcast(documents.sparkSession.createDataFrame(SENTENCES, "form string, identifier string"))
-    sentences = documents.select(
+    found = documents.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"),
-        F.posexplode(F.split(F.col(text_column), r"(?<=[.!?:;])\s+|\n\s*\n")).alias("sentence", "whole"),
-    )
-    parts = sentences.select(
-        "id", "version", "sentence",
-        F.posexplode(F.when(F.contains("whole", F.lit("\n")), F.concat(F.array("whole"), F.split("whole", "\n"))).otherwise(F.array("whole"))).alias("line", "text"),
+        F.posexplode(F.regexp_extract_all(F.col(text_column), F.lit(_known_sentences()), F.lit(0))).alias("place", "text"),
     )
-    hits = parts.withColumn("form", normalised(F.col("text"))).join(known, "form")
+    hits = found.withColumn("form", normalised(F.col("text"))).join(known, "form")
     gathered = hits.groupBy("id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("sentence", "line", "identifier", "text"))).alias("sentences")
+        F.sort_array(F.collect_set(F.struct("place", "identifier", "text"))).alias("sentences")
     )
     return gathered.withColumn("found", _matched(F.col("sentences.identifier"))).select(
         F.col("id").alias(id_column), F.col("found.licences").alias("licences"), "sentences",
