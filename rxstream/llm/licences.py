@@ -10,6 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How GPL headers go on behind "<program> is free software", and how they state the version.
+GPL_TERMS = "you can redistribute it and or modify it under the terms of the gnu general public license"
+GPL_VERSIONS = [
+    ("as published by the free software foundation either version {} of the license or at your option any later version", "header"),
+    ("as published by the free software foundation version {} of the license or at your option any later version", "header"),
+    ("version {} as published by the free software foundation or at your option any later version", "header"),
+    ("as published by the free software foundation version {} of the license", "named"),
+    ("as published by the free software foundation version {}", "named"),
+    ("version {} as published by the free software foundation", "named"),
+]
+
 # Known licence sentences in normalised form (lower case, letters and digits only), and their identifiers.
 SENTENCES = [
     ("released under the mit license", "mit-named"),
@@ -24,11 +35,15 @@ SENTENCES = [
     ("this work is licensed under the gnu general public license version 3", "gpl3-named"),
     ("licensed under the gnu general public license version 3", "gpl3-named"),
     ("licensed under the gnu general public license version 2", "gpl2-named"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version", "gpl3-header"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version", "gpl2-header"),
+    *[(f"{GPL_TERMS} {form.format(version)}", f"gpl{version}-{kind}") for version in (2, 3) for form, kind in GPL_VERSIONS],
     ("licensed under cc by nc 4 0", "cc-by-nc-4-named"),
     ("licensed under cc by sa 4 0", "cc-by-sa-4-named"),
     ("licensed under cc by 4 0", "cc-by-4-named"),
+    ("this work is licensed under cc by nc 4 0", "cc-by-nc-4-named"),
+    ("this work is licensed under cc by sa 4 0", "cc-by-sa-4-named"),
+    ("this work is licensed under cc by 4 0", "cc-by-4-named"),
+    ("this work is licensed under a creative commons attribution noncommercial 4 0 international license", "cc-by-nc-4-named"),
+    ("this work is licensed under a creative commons attribution sharealike 4 0 international license", "cc-by-sa-4-named"),
     ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by-4-named"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd-grant"),
     ("redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", "bsd-source"),

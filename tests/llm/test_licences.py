@@ -37,3 +37,48 @@ def test_wrapped_sentences_behind_lines_without_punctuation(spark, end):
         "A tool that is not released under the MIT License\nReleased under the MIT License for now",
     ]
     assert licences_of(spark, *[t.replace("\n", end) for t in texts]) == [["MIT"], ["MIT"], ["Apache-2.0"], None]
+
+
+GPL = """{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{}
+
+This program is distributed in the hope that it will be useful,"""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+LATER = "either version {} of the License, or\n(at your option) any later version."
+PUBLISHED = [
+    (GPL.format("This program is free software:", ", " + LATER.format(3)), "GPL-3.0-or-later"),
+    (GPL.format("Some Tool is free software:", ", " + LATER.format(3)), "GPL-3.0-or-later"),
+    (GPL.format("This program is free software;", "; " + LATER.format(2)), "GPL-2.0-or-later"),
+    (GPL.format("This program is free software:", ", version 3."), "GPL-3.0-only"),
+    (GPL.format("This program is free software;", "; version 2."), "GPL-2.0-only"),
+    (MIT, "MIT"), (BSD_2, "BSD-2-Clause"), (BSD_3, "BSD-3-Clause"), (APACHE, "Apache-2.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+]
+
+
+def test_published_texts_are_recognised(spark):
+    texts, names = zip(*PUBLISHED)
+    expected = [[name] for name in names]
+    assert licences_of(spark, *texts) == expected
+    assert licences_of(spark, *[commented(t, " *") for t in texts]) == expected
