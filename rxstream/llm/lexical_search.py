@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -174,19 +175,21 @@ def search(
     spark = documents.sparkSession
     asked = items.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text_column).alias("text")).where("item_id IS NOT NULL")
     blocks = asked.count() // ITEMS_TOGETHER + 1
-    found = spark.createDataFrame([], "item_id long, id long, score long")
+    rankings = []
     for block in range(blocks):
         words: dict[int, set[bytes]] = {}
         for item, text in asked.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect():
             words.setdefault(item, set()).update(search_words(text))
         if words:
-            found = found.unionByName(_search_together(documents, {i: sorted(w) for i, w in words.items()}, k, id_column, text_column))
+            rankings.append(_search_together(documents, {i: sorted(w) for i, w in words.items()}, k, id_column, text_column))
+    if not rankings:
+        return spark.createDataFrame([], f"item_id long, rank int, {id_column} long, score long")
 
     def best(rows: DataFrame, *groups: str) -> DataFrame:
         order = Window.partitionBy(*groups).orderBy(F.desc("score"), "id")
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    parts = found.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+    parts = reduce(DataFrame.unionByName, rankings).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
     return best(best(parts, "item_id", "part").drop("rank"), "item_id").select("item_id", "rank", F.col("id").alias(id_column), "score")
 
 
