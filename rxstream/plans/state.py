@@ -20,8 +20,7 @@ def merge_dispensations_into_state(spark: SparkSession, dumps_dir: str) -> DataF
 
     Ids the dump loads replace the stored row in every column; other stored
     rows stay; nothing is deleted.  Applying the same dump twice gives the
-    same table.  To publish the result atomically write it as a new version
-    with ``rxstream.sinks.tables.upsert_table``.
+    same table.
     """
     state = DISPENSATION.select(dp.table(spark, dumps_dir, dp.DISPENSATION_STATE))
     loaded = ld.load_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), dp.DUMP_RUN_TIME)

@@ -1,27 +1,21 @@
 """Where rows go: upserted and appended tables, topic folders, databases and broker topics.
 
-An upserted file table is cut into buckets by a hash of its key.  An upsert
-rewrites the buckets it touches into a new folder, then commits a small version
-file that says which folder holds each bucket.  Readers take the latest version
-file, so they never see a partial table, and no folder that a version names is
-written again.  Each version also lists the last batch of every stream that it
-holds; a batch that comes again is recognised and changes nothing.
-
-Appended tables write each batch to a folder of its own with overwrite, which
-makes a retried batch replace its own earlier attempt instead of adding rows
-twice.
+A file table is a folder with one sub-folder for each batch that was written to it.  An
+appended table is all of its rows.  An upserted table is, for each key, the row of the last
+batch that holds it, so a batch writes its own rows only, however large the table is.
+``compact_table`` copies the current rows to a new table, which readers then get through
+faster.
+
+Batches are named, so a batch that comes again adds nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
 BATCH_COLUMN = "batch"
 
 
@@ -41,67 +35,43 @@ def read_text(spark: SparkSession, path: str) -> str:
         source.close()
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the upserted table at ``root``, ascending."""
-    fs, p = _fs(spark, f"{root}/versions")
-    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-
-
-def _version_file(root: str, version: int) -> str:
-    return f"{root}/versions/{version:012d}.json"
-
-
-def _commit(spark: SparkSession, root: str, version: int, contents: dict) -> None:
-    """Publish a version; its file appears under its name only when it is complete."""
-    fs, new = _fs(spark, f"{root}/versions/{uuid.uuid4().hex}.new")
-    out = fs.create(new, False)
-    out.write(bytearray(json.dumps(contents).encode()))
-    out.close()
-    if not fs.rename(new, _fs(spark, _version_file(root, version))[1]):
-        raise RuntimeError(f"version {version} of {root} exists already; an upserted table takes one writer at a time")
+def written_batches(spark: SparkSession, root: str) -> list[str]:
+    """Names of the batches written to the table at ``root``, in the order of their names."""
+    fs, p = _fs(spark, root)
+    found = fs.globStatus(_fs(spark, f"{root}/{BATCH_COLUMN}=*/_SUCCESS")[1]) if fs.exists(p) else []
+    return sorted(status.getPath().getParent().getName().removeprefix(f"{BATCH_COLUMN}=") for status in found)
 
 
-def _read_buckets(spark: SparkSession, root: str, folders: dict[str, str]) -> DataFrame:
-    return spark.read.parquet(*[f"{root}/data/{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()])
+def upsert_table(rows: DataFrame, root: str, source: str, batch_id: int = 0) -> None:
+    """Write batch ``batch_id`` of ``source`` to the upserted table at ``root``.
 
+    ``rows`` must hold at most one row per key (see ``latest_per_key``).  Every column of
+    an earlier row is replaced, NULLs included; other rows stay; nothing is deleted.  A
+    batch that the table holds already is skipped.  Batches of a source follow each other
+    by their numbers, and those of a new source follow all that are there; a table takes
+    one writer at a time.
+    """
+    names = written_batches(rows.sparkSession, root)
+    turns = {name.split(".")[2]: int(name.split(".")[0]) for name in names}
+    turn = turns.get(source, max(turns.values(), default=-1) + 1)
+    name = f"{turn:06d}.{batch_id:012d}.{source}"
+    if name not in names:
+        append_batch(rows, root, name)
 
-def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The latest version of an upserted table (an empty frame of ``schema`` if there is none)."""
-    versions = committed_versions(spark, root)
-    folders = json.loads(read_text(spark, _version_file(root, versions[-1])))["folders"] if versions else {}
-    return _read_buckets(spark, root, folders) if folders else spark.createDataFrame([], schema)
 
+def read_table(spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> DataFrame:
+    """The current rows of an upserted table: for each ``key`` the one of the last batch (an empty frame of ``schema`` if there is none)."""
+    if not written_batches(spark, root):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} string").parquet(root)
+    values = [c for c in rows.columns if c not in (*key, BATCH_COLUMN)]
+    last = rows.groupBy(*key).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("last"))
+    return last.select(*key, "last.*").select(*[c for c in rows.columns if c != BATCH_COLUMN])
 
-def upsert_table(
-    spark: SparkSession, rows: DataFrame, root: str, key: Sequence[str], source: str | None = None, batch_id: int = 0, buckets: int = 64
-) -> None:
-    """Upsert ``rows`` on ``key`` into the table at ``root``, which is created with ``buckets`` if it does not exist.
 
-    ``rows`` must hold at most one row per key (see ``latest_per_key``).  Every
-    column of an existing row is replaced, NULLs included; other rows stay;
-    nothing is deleted.  A batch of a ``source`` that the table already holds is
-    skipped.
-    """
-    versions = committed_versions(spark, root)
-    table = json.loads(read_text(spark, _version_file(root, versions[-1]))) if versions else {"buckets": buckets, "folders": {}, "applied": {}}
-    if source is not None and table["applied"].get(source, -1) >= batch_id:
-        return
-    bucket = F.pmod(F.xxhash64(*key), F.lit(table["buckets"]))
-    rows = rows.persist()
-    try:
-        touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
-        if touched:
-            old = {b: folder for b, folder in table["folders"].items() if b in touched}
-            merged = merge_rows(_read_buckets(spark, root, old), rows, key) if old else rows
-            folder = uuid.uuid4().hex
-            merged.withColumn(BUCKET, bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{root}/data/{folder}")
-            table["folders"] |= dict.fromkeys(touched, folder)
-    finally:
-        rows.unpersist()
-    if source is not None:
-        table["applied"][source] = batch_id
-    _commit(spark, root, versions[-1] + 1 if versions else 0, table)
+def compact_table(spark: SparkSession, root: str, target: str, schema: str, key: Sequence[str]) -> None:
+    """Write the current rows of an upserted table as the first batch of a new one at ``target``, for its jobs to go on with."""
+    upsert_table(read_table(spark, root, schema, key), target, "compacted")
 
 
 def merge_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

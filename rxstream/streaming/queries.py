@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rxstream.plans import dumps as dp
 from rxstream.plans.tables import DISPENSATION, DISPENSATION_ACK, FACILITY_TOPICS, PRESCRIPTION_ACK, PRESCRIPTION_NEW
 from rxstream.session import checkpoint_root
-from rxstream.sinks.tables import committed_versions, read_appended, read_table, read_topic_folders, upsert_table
-from rxstream.streaming.runner import run_hourly_traffic, run_issue_stream, run_stream, stream_jobs
+from rxstream.sinks.tables import read_appended, read_table, read_topic_folders, upsert_table, written_batches
+from rxstream.streaming.runner import TRAFFIC_KEY, run_hourly_traffic, run_issue_stream, run_stream, stream_jobs
 
 # Each job with the dump it reads and the name of what it writes.
 JOBS = {
@@ -67,17 +67,17 @@ def stream_load_prescriptions(spark: SparkSession, dumps_dir: str, root: str | N
 
 def stream_load_dispensations(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the dispensation loader over the dump; the current ``dispensation`` table."""
-    return read_table(spark, _finish(spark, dumps_dir, "load_dispensations", root), DISPENSATION.ddl)
+    return read_table(spark, _finish(spark, dumps_dir, "load_dispensations", root), DISPENSATION.ddl, [DISPENSATION.key])
 
 
 def stream_load_prescription_acks(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the prescription ack loader over the dump; the current ``prescription_ack`` table."""
-    return read_table(spark, _finish(spark, dumps_dir, "load_prescription_acks", root), PRESCRIPTION_ACK.ddl)
+    return read_table(spark, _finish(spark, dumps_dir, "load_prescription_acks", root), PRESCRIPTION_ACK.ddl, [PRESCRIPTION_ACK.key])
 
 
 def stream_load_dispensation_acks(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
     """Stream the dispensation ack loader over the dump; the current ``dispensation_ack`` table."""
-    return read_table(spark, _finish(spark, dumps_dir, "load_dispensation_acks", root), DISPENSATION_ACK.ddl)
+    return read_table(spark, _finish(spark, dumps_dir, "load_dispensation_acks", root), DISPENSATION_ACK.ddl, [DISPENSATION_ACK.key])
 
 
 def _routed(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +98,8 @@ def stream_route_prescription_acks(spark: SparkSession, dumps_dir: str, root: st
 def load_stored_dispensations(spark: SparkSession, dumps_dir: str, root: str) -> None:
     """Fill the dispensation table under ``root`` with the stored one, unless it has been started."""
     table = f"{root}/load_dispensations"
-    if not committed_versions(spark, table):
-        upsert_table(spark, DISPENSATION.select(dp.table(spark, dumps_dir, dp.DISPENSATION_STATE)), table, [DISPENSATION.key])
+    if not written_batches(spark, table):
+        upsert_table(DISPENSATION.select(dp.table(spark, dumps_dir, dp.DISPENSATION_STATE)), table, "stored")
 
 
 def stream_dispensations_into_state(spark: SparkSession, dumps_dir: str, root: str | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def _run_all(spark: SparkSession, dumps_dir: str, root: str, count_as: str) -> D
         elif target == PRESCRIPTION_NEW.name:
             rows = read_appended(spark, folder, PRESCRIPTION_NEW.ddl)
         else:
-            rows = read_table(spark, folder, "message_id string")
+            rows = read_table(spark, folder, "message_id string", ["message_id"])
         issues = read_appended(spark, f"{root}/quarantine/job={name}", ISSUE_COLUMNS)
         marks = rows.select(F.lit(1).alias("kept")).unionByName(issues.select(F.lit(0).alias("kept")))
         return marks.agg(
@@ -166,4 +166,4 @@ def stream_hourly_facility_traffic(spark: SparkSession, dumps_dir: str, root: st
     root = root or new_run_root(spark, "hourly-traffic")
     frames = dp.frame_stream(spark, dumps_dir, dp.PRESCRIPTIONS, dp.DISPENSATIONS)
     run_hourly_traffic(frames, f"{root}/counts", f"{root}/_checkpoints/counts", dedupe=True).awaitTermination()
-    return read_table(spark, f"{root}/counts", "topic string, hmis_code string, hour timestamp, frames bigint")
+    return read_table(spark, f"{root}/counts", "topic string, hmis_code string, hour timestamp, frames bigint", TRAFFIC_KEY)

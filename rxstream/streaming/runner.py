@@ -41,6 +41,9 @@ from rxstream.plans.tables import DISPENSATION, DISPENSATION_ACK, PRESCRIPTION_A
 from rxstream.sinks.tables import append_batch, append_jdbc, read_text, topic_folder_batch, upsert_jdbc, upsert_table, write_topics
 from rxstream.sources.frames import FRAME_KEY
 
+TRAFFIC_KEY = ("topic", "hmis_code", "hour")
+
+
 def with_retries(action: Callable[[], None], retries: int = 5, backoff_s: float = 0.2) -> None:
     """Run ``action``; if it fails, run it up to ``retries`` times more."""
     for attempt in range(retries + 1):
@@ -165,7 +168,7 @@ def run_stream(
             elif job.kind == "append":
                 with_retries(lambda: append_batch(rows, target, name), retries)
             elif job.kind == "upsert":
-                with_retries(lambda: upsert_table(batch.sparkSession, rows, target, [job.table.key], source, batch_id), retries)
+                with_retries(lambda: upsert_table(rows, target, source, batch_id), retries)
             else:
                 with_retries(lambda: topic_folder_batch(rows, target, name), retries)
             if issues_root:
@@ -200,7 +203,7 @@ def run_hourly_traffic(frames: DataFrame, target: str, checkpoint: str, trigger:
 
     A stateful streaming aggregation without a watermark, so a frame arriving
     late still counts in its arrival hour.  Each micro-batch's updated counts
-    are upserted into a table keyed by (topic, hmis_code, hour).
+    are upserted into a table keyed by ``TRAFFIC_KEY``.
     """
     if dedupe:
         frames = frames.dropDuplicates(FRAME_KEY)
@@ -211,6 +214,6 @@ def run_hourly_traffic(frames: DataFrame, target: str, checkpoint: str, trigger:
     counts = d.groupBy("topic", "hmis_code", hour.alias("hour")).agg(F.count(F.lit(1)).alias("frames"))
 
     def each(batch: DataFrame, batch_id: int, source: str) -> None:
-        with_retries(lambda: upsert_table(batch.sparkSession, batch, target, ["topic", "hmis_code", "hour"], source, batch_id))
+        with_retries(lambda: upsert_table(batch, target, source, batch_id))
 
     return _start(counts, each, checkpoint, trigger, mode="update")

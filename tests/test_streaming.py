@@ -16,7 +16,7 @@ from rxstream.plans import message_queries as mq
 from rxstream.plans import reports as rp
 from rxstream.plans import state as st
 from rxstream.plans.tables import DISPENSATION, PRESCRIPTION_NEW
-from rxstream.sinks.tables import committed_versions, merge_statement, read_appended, read_table, upsert_table
+from rxstream.sinks.tables import compact_table, merge_statement, read_appended, read_table, upsert_table, written_batches
 from rxstream.sources.frames import FRAME_SCHEMA
 from rxstream.streaming import queries as sq
 from rxstream.streaming.runner import run_stream, stream_jobs, with_retries
@@ -115,18 +115,38 @@ SCHEMA = "message_id string, code string"
 
 
 def test_replayed_batch_changes_nothing_and_new_streams_add(spark, tmp_path):
-    root = str(tmp_path)
+    root, compacted = f"{tmp_path}/table", f"{tmp_path}/compacted"
 
-    def upsert(values, source, batch_id):
-        upsert_table(spark, spark.createDataFrame(values, SCHEMA), root, ["message_id"], source, batch_id)
-        return sorted(tuple(r) for r in read_table(spark, root, SCHEMA).collect())
+    def upsert(values, source, batch_id, root=root):
+        upsert_table(spark.createDataFrame(values, SCHEMA), root, source, batch_id)
+        return sorted(tuple(r) for r in read_table(spark, root, SCHEMA, ["message_id"]).collect())
 
     assert upsert([("a", "x"), ("b", "y")], "one", 0) == [("a", "x"), ("b", "y")]
     once = upsert([("a", None), ("c", "z")], "one", 1)
     assert once == [("a", None), ("b", "y"), ("c", "z")]
     assert upsert([("a", "late"), ("d", "late")], "one", 0) == once
-    assert upsert([("d", "w")], "another stream", 0) == [*once, ("d", "w")]
-    assert committed_versions(spark, root) == [0, 1, 2]
+    grown = upsert([("c", None), ("d", "w")], "another-stream", 0)
+    assert grown == [*once[:2], ("c", None), ("d", "w")]
+    compact_table(spark, root, compacted, SCHEMA, ["message_id"])
+    assert len(written_batches(spark, compacted)) == 1
+    assert upsert([("a", "new")], "one", 2, compacted) == [("a", "new"), *grown[1:]]
+
+
+def test_a_micro_batch_writes_its_own_rows_only(spark, tmp_path):
+    upsert_table(spark.range(1000).selectExpr("string(id) AS message_id", "'x' AS code"), str(tmp_path), "stored")
+    upsert_table(spark.createDataFrame([("7", "y")], SCHEMA), str(tmp_path), "stream", 0)
+    assert [spark.read.parquet(f"{tmp_path}/batch={name}").count() for name in written_batches(spark, str(tmp_path))] == [1000, 1]
+    assert read_table(spark, str(tmp_path), SCHEMA, ["message_id"]).where("code = 'y'").collect() == [("7", "y")]
+
+
+def test_an_unfinished_batch_is_written_again(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "x")], SCHEMA)
+    upsert_table(rows, str(tmp_path), "stream", 0)
+    [name] = written_batches(spark, str(tmp_path))
+    (tmp_path / f"batch={name}" / "_SUCCESS").unlink()
+    assert written_batches(spark, str(tmp_path)) == []
+    upsert_table(rows, str(tmp_path), "stream", 0)
+    assert read_table(spark, str(tmp_path), SCHEMA, ["message_id"]).collect() == [("a", "x")]
 
 
 def _stream_of(spark, values, folder):
