@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxstream.session import working_table
-
 FRAME_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -32,6 +30,9 @@ FRAME_SCHEMA = T.StructType(
 FRAME_COLUMNS = [f.name for f in FRAME_SCHEMA.fields]
 FRAME_KEY = ["topic", "partition", "offset"]
 
+# Repeated positions that may be sent to every task, at about 100 bytes each.
+LISTED_POSITIONS = 500_000
+
 
 def check_frame_schema(schema: T.StructType) -> None:
     """Raise ``ValueError`` unless ``schema`` has exactly the frame's columns and types."""
@@ -54,18 +55,29 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per record.
 
-    Few records of a dump have copies, so these are found first, from the
-    position columns alone.  Only their frames are then shuffled; the others
-    pass as they are, as long as the list of repeated positions is small
-    enough for Spark to broadcast.
+    Few records of a dump have copies, so these are counted first, from the
+    position columns alone.  A list of at most ``LISTED_POSITIONS`` repeated
+    positions goes to every task, and only their frames are shuffled; beyond that
+    all frames are, once.
     """
     counted = frames.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = working_table(counted.where("_copies > 1").drop("_copies"), "repeated-frames")
-    once = frames.join(repeated, FRAME_KEY, "left_anti")
-    folded = frames.join(repeated, FRAME_KEY, "left_semi").dropDuplicates(FRAME_KEY)
+    repeated = counted.where("_copies > 1").drop("_copies")
+    if repeated.count() > LISTED_POSITIONS:
+        return frames.dropDuplicates(FRAME_KEY)
+    once = frames.join(F.broadcast(repeated), FRAME_KEY, "left_anti")
+    folded = frames.join(F.broadcast(repeated), FRAME_KEY, "left_semi").dropDuplicates(FRAME_KEY)
     return once.unionByName(folded).select(*frames.columns)
 
 
+def topic_options(topic: str, options: Mapping[str, str]) -> dict[str, str]:
+    """The reader's options for subscribing to ``topic``, from the earliest offset unless the caller names another start."""
+    if not options.get("kafka.bootstrap.servers"):
+        raise ValueError("kafka.bootstrap.servers must name the brokers to read from")
+    if chosen := {"subscribe", "subscribePattern", "assign"} & options.keys():
+        raise ValueError(f"the topic is {topic!r}; leave out {', '.join(sorted(chosen))}")
+    return {"startingOffsets": "earliest", **options, "subscribe": topic}
+
+
 def read_topic_stream(spark: SparkSession, topic: str, options: Mapping[str, str]) -> DataFrame:
     """Subscribe to one topic of a broker as a stream of message frames.
 
@@ -74,14 +86,7 @@ def read_topic_stream(spark: SparkSession, topic: str, options: Mapping[str, str
     none are built in.  A job with no stored position starts from the earliest offset.
     Record keys and headers are not used.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
-    for key, val in options.items():
-        reader = reader.option(key, val)
-    raw = reader.load()
+    raw = spark.readStream.format("kafka").options(**topic_options(topic, options)).load()
     return raw.select(
         F.col("value").cast("string").alias("value"),
         F.col("topic"),
