@@ -7,7 +7,7 @@ output column:
 * text: a missing field, an object or an array reads as ``''``; a JSON
   ``null`` reads as the string ``'null'``; other scalars read as their text
   (decimals as the shortest double text, so ``1.0`` stays ``"1.0"``, but whole
-  numbers beyond 64 bits with all their digits);
+  numbers with all their digits);
 * nullable text: as text, but missing and JSON ``null`` give SQL ``NULL``;
 * integer: numbers and numeric strings (even padded) truncate toward zero,
   ``true`` is 1, anything else -- including values beyond 32 bits -- is 0;
@@ -59,26 +59,40 @@ def field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
-def as_text(v: Column, shape: Column | None = None) -> Column:
+def longest_digits(body: Column, name: str, v: Column) -> Column:
+    """The digits of the whole number ``v`` of field ``name``, where a document holds it only as a double; else NULL.
+
+    Documents keep 38 digits.  Longer numbers are read from the ``body``: the last one of
+    that name which has the value.
+    """
+    written = F.regexp_extract_all(body, F.lit(rf'"{name}"\s*:\s*(-?\d{{39,}})(?=\s*[,}}\]])'))
+    number = F.try_variant_get(v, "$", "double")
+    same = F.filter(written, lambda digits: digits.try_cast("double") == number)
+    return F.when(F.abs(number) >= 1e38, F.try_element_at(same, F.lit(-1)))
+
+
+def as_text(v: Column, shape: Column | None = None, digits: Column | None = None) -> Column:
     """Text rule: missing, object or array give '', JSON null gives 'null'.
 
     ``shape`` is ``schema_of_variant(v)``; pass it precomputed so that one
-    projection computes it once per field.
+    projection computes it once per field.  ``digits`` is the text of a number
+    that is too long for a document (see :func:`longest_digits`), if there is one.
     """
     shape = F.schema_of_variant(v) if shape is None else shape
+    text = F.try_variant_get(v, "$", "string")
     return (
         F.when(v.isNull(), F.lit(""))
         .when(F.is_variant_null(v), F.lit("null"))
         .when(shape.startswith("OBJECT") | shape.startswith("ARRAY"), F.lit(""))
-        .when(shape.rlike(_LONG_INTEGER), F.try_variant_get(v, "$", "string"))
+        .when(shape.rlike(_LONG_INTEGER), text)
         .when(shape.startswith("DECIMAL"), F.try_variant_get(v, "$", "double").cast("string"))
-        .otherwise(F.try_variant_get(v, "$", "string"))
+        .otherwise(text if digits is None else F.coalesce(digits, text))
     )
 
 
-def as_nullable_text(v: Column, shape: Column | None = None) -> Column:
+def as_nullable_text(v: Column, shape: Column | None = None, digits: Column | None = None) -> Column:
     """As :func:`as_text`, but missing and JSON null give NULL."""
-    return F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string")).otherwise(as_text(v, shape))
+    return F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string")).otherwise(as_text(v, shape, digits))
 
 
 def as_int(v: Column, shape: Column | None = None) -> Column:

@@ -1,8 +1,8 @@
 """Flattening message fields into typed columns.
 
 A field is declared as ``name -> (json path, rule)`` and read by
-:func:`read_fields`.  Reading takes three projections: the variant at each
-path, its shape (``schema_of_variant``, for text rules), then the rule.  Kept
+:func:`read_fields`.  Reading takes up to four projections: the variant at each
+path, its shape (``schema_of_variant``) and long digits for text rules, then the rule.  Kept
 apart, each projection generates small code and every value is computed once;
 inlined, the rules of a dozen fields overflow the JVM's method size limit and
 lose whole-stage code generation.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxstream.functions import canonical_uuid, facility_topic, is_legal_topic, is_missing_text, parse_header_time
-from rxstream.functions.json_rules import RULES, SHAPED_RULES
+from rxstream.functions.json_rules import RULES, SHAPED_RULES, longest_digits
 
 TIMESTAMP_PATH = "$.msh.timestamp"
 PRESCRIPTION_DRUGS_PATH = "$.prescription.prescriptionDrugs"
@@ -54,19 +54,23 @@ def read_fields(decoded: DataFrame, fields: Mapping[str, tuple[str, str]], doc:
 
     Rules are ``text``, ``nullable_text``, ``int``, ``size`` and ``entries``.
     """
-    raw = {name: f"_v_{name}" for name in fields}
+    raw, digits = {name: f"_v_{name}" for name in fields}, {name: f"_d_{name}" for name in fields}
     shape = {name: f"_s_{name}" for name, (_, rule) in fields.items() if rule in SHAPED_RULES}
     d = decoded.select("*", *[F.try_variant_get(F.col(doc), p, "variant").alias(raw[n]) for n, (p, _) in fields.items()])
     if shape:
         d = d.select("*", *[F.schema_of_variant(F.col(raw[n])).alias(shape[n]) for n in shape])
+        long_numbers = [
+            F.when(F.col(shape[n]) == "DOUBLE", longest_digits(F.col("value"), fields[n][0].rpartition(".")[2], F.col(raw[n]))).alias(digits[n]) for n in shape
+        ]
+        d = d.select("*", *long_numbers)
     d = d.select(
         "*",
         *[
-            RULES[rule](F.col(raw[n]), F.col(shape[n]) if n in shape else None).alias(n)
+            (RULES[rule](F.col(raw[n]), F.col(shape[n]), F.col(digits[n])) if n in shape else RULES[rule](F.col(raw[n]))).alias(n)
             for n, (_, rule) in fields.items()
         ],
     )
-    return d.drop(*raw.values(), *shape.values())
+    return d.drop(*raw.values(), *shape.values(), *digits.values())
 
 
 def extract_header(decoded: DataFrame, facility: bool = True) -> DataFrame:

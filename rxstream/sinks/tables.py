@@ -11,7 +11,7 @@ Batches are named, so a batch that comes again adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,13 +120,22 @@ def read_topic_folders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("value string, topic string").parquet(root).select("topic", "value")
 
 
-def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 1000) -> None:
-    """Append rows to a database table with batched inserts.
+def database_options(url: str, properties: Mapping[str, str], batch_size: int) -> dict[str, str]:
+    """The writer's options: the caller's ``properties`` (credentials, driver) and batches of ``batch_size`` rows.
 
-    ``properties`` carries the caller's credentials and driver; for a UUID
-    column on PostgreSQL add ``stringtype=unspecified`` so text binds as UUID.
+    PostgreSQL takes text for a UUID column only if the text is sent without a type.
     """
-    rows.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
+    if not url.startswith("jdbc:"):
+        raise ValueError(f"a database address starts with jdbc:, not {url.split(':')[0]!r}")
+    if batch_size < 1:
+        raise ValueError("a batch holds one row at least")
+    untyped = {"stringtype": "unspecified"} if url.startswith("jdbc:postgresql:") else {}
+    return {**untyped, **properties, "batchsize": str(batch_size)}
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: Mapping[str, str], batch_size: int = 1000) -> None:
+    """Append rows to a database table with batched inserts."""
+    rows.write.jdbc(url, table, mode="append", properties=database_options(url, properties, batch_size))
 
 
 def merge_statement(table: str, incoming: str, columns: Sequence[str], key: str) -> str:
@@ -136,10 +145,10 @@ def merge_statement(table: str, incoming: str, columns: Sequence[str], key: str)
     return f'INSERT INTO {table} ({names}) SELECT {names} FROM {incoming} WHERE true ON CONFLICT ("{key}") DO UPDATE SET {changes}'
 
 
-def upsert_jdbc(rows: DataFrame, url: str, table: str, key: str, properties: dict[str, str], batch_size: int = 1000) -> None:
+def upsert_jdbc(rows: DataFrame, url: str, table: str, key: str, properties: Mapping[str, str], batch_size: int = 1000) -> None:
     """Upsert rows into a database table: a parallel load of ``<table>_incoming``, then one set-based merge."""
     incoming = f"{table}_incoming"
-    rows.write.option("batchsize", batch_size).jdbc(url, incoming, mode="overwrite", properties=properties)
+    rows.write.jdbc(url, incoming, mode="overwrite", properties=database_options(url, properties, batch_size))
     jvm = rows.sparkSession.sparkContext._jvm
     settings = jvm.java.util.Properties()
     for name, value in properties.items():
@@ -151,10 +160,15 @@ def upsert_jdbc(rows: DataFrame, url: str, table: str, key: str, properties: dic
         connection.close()
 
 
-def write_topics(routed: DataFrame, options: dict[str, str]) -> None:
-    """Send each payload, unkeyed, to the broker topic its row names.
+def producer_options(options: Mapping[str, str]) -> dict[str, str]:
+    """The writer's options: by default all replicas confirm a payload, and sending is tried three times more."""
+    if not options.get("kafka.bootstrap.servers"):
+        raise ValueError("kafka.bootstrap.servers must name the brokers to write to")
+    if "topic" in options:
+        raise ValueError("each payload names its own topic; an option would send all to one")
+    return {"kafka.acks": "all", "kafka.retries": "3", **options}
 
-    No ``topic`` option is set: it would override the per-row topic.  Delivery
-    is at least once.
-    """
-    routed.select("topic", "value").write.format("kafka").options(**options).save()
+
+def write_topics(routed: DataFrame, options: Mapping[str, str]) -> None:
+    """Send each payload, unkeyed, to the broker topic its row names; delivery is at least once."""
+    routed.select("topic", "value").write.format("kafka").options(**producer_options(options)).save()

@@ -49,6 +49,19 @@ def test_field_rules(spark):
         assert (row.text, row.ntext, row["int"], row["size"]) == tuple(case[1:]), case
 
 
+def test_whole_numbers_of_any_length_keep_their_digits(spark):
+    """Also where the same digits stand in a text, another field has a longer number, or the key is repeated."""
+    long, longer = "12345678901234567890123456789012345678901234", "-" + "98765" * 20
+    bodies = [
+        '{"x": %s, "y": {"x": %s}, "z": "\\"x\\": 7"}' % (long, longer), '{"x":%s}' % longer, '{"x": 1, "x": %s }' % long, '{"x": 1e40}', '{"x": "%s"}' % long,
+        '{"x": %s}' % ("9" * 38), '{"x": %s.5}' % long,
+    ]
+    decoded = decode_messages(make_frames(spark, [(b, "t", 0, i) for i, b in enumerate(bodies)]))
+    got = read_fields(decoded, {"text": ("$.x", "text"), "ntext": ("$.x", "nullable_text"), "int": ("$.x", "int")}).orderBy("offset").collect()
+    assert [r.text for r in got] == [long, longer, long, "1.0E40", long, "9" * 38, "1.2345678901234568E43"]
+    assert all(r.ntext == r.text and r["int"] == 0 for r in got)
+
+
 def test_duplicate_keys_take_the_last(spark):
     decoded = decode_messages(make_frames(spark, [('{"msh": {"messageId": "a", "messageId": "b"}}', "t", 0, 0)]))
     assert read_fields(decoded, {"id": ("$.msh.messageId", "text")}).first().id == "b"
