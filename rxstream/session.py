@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def zip_library(folder: str) -> str:
+    """This library as a zip file in ``folder``, as ``spark-submit --py-files`` takes it."""
+    package = Path(__file__).parent
+    path = f"{folder}/rxstream.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent))
+    return path
+
+
+def send_library(spark: SparkSession) -> None:
+    """Send this library to all workers of a session, where it need not be installed then."""
+    spark.sparkContext.addPyFile(zip_library(tempfile.mkdtemp(prefix="rxstream-")))
+
+
 def working_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder, and read back with its size known."""
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
