@@ -115,6 +115,11 @@ def as_entries(v: Column, shape: Column | None = None) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def as_kind(v: Column, shape: Column | None = None) -> Column:
+    """The type of the value, such as ``STRING`` or ``BIGINT``; NULL if it is missing."""
+    return F.schema_of_variant(v)
+
+
 # Reading rules by name, and whether each needs the value's shape.
-RULES = {"text": as_text, "nullable_text": as_nullable_text, "int": as_int, "size": as_size, "entries": as_entries}
+RULES = {"text": as_text, "nullable_text": as_nullable_text, "int": as_int, "size": as_size, "entries": as_entries, "kind": as_kind}
 SHAPED_RULES = frozenset({"text", "nullable_text"})

@@ -23,6 +23,7 @@ from rxstream.functions import canonical_uuid, facility_topic, is_legal_topic, i
 from rxstream.functions.json_rules import RULES, SHAPED_RULES, longest_digits
 
 TIMESTAMP_PATH = "$.msh.timestamp"
+PRESCRIPTION_UUID_PATH = "$.prescriptionUuid"
 PRESCRIPTION_DRUGS_PATH = "$.prescription.prescriptionDrugs"
 DISPENSED_DRUGS_PATH = "$.dispensedDrugs"
 
@@ -52,7 +53,7 @@ def header_fields(facility: bool = True) -> dict[str, tuple[str, str]]:
 def read_fields(decoded: DataFrame, fields: Mapping[str, tuple[str, str]], doc: str = "doc") -> DataFrame:
     """Add one column per field of ``fields`` (``name -> (path, rule)``) read from ``doc``.
 
-    Rules are ``text``, ``nullable_text``, ``int``, ``size`` and ``entries``.
+    Rules are ``text``, ``nullable_text``, ``int``, ``size``, ``entries`` and ``kind``.
     """
     raw, digits = {name: f"_v_{name}" for name in fields}, {name: f"_d_{name}" for name in fields}
     shape = {name: f"_s_{name}" for name, (_, rule) in fields.items() if rule in SHAPED_RULES}

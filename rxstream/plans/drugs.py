@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from rxstream.functions.json_rules import as_int, as_nullable_text, field
 from rxstream.operators.fields import PRESCRIPTION_DRUGS_PATH
 from rxstream.plans import dumps as dp
 from rxstream.plans.reports import accepted_prescriptions, current_dispensations
+from rxstream.session import working_table
 
 DRUGS = "drugs"
 EXPIRY = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
@@ -89,6 +91,24 @@ def prescription_drug_fulfilment(spark: SparkSession, dumps_dir: str) -> DataFra
     return sums.select("prescription_uuid", "drug_code", "prescribed", "dispensed", status.alias("status"))
 
 
+def drugs_prescribed_together(spark: SparkSession, dumps_dir: str, per_mille: int = 5, least: int = 10) -> DataFrame:
+    """Sets of two or more drugs that at least ``per_mille`` thousandths of the prescriptions contain, and ``least`` of them.
+
+    Of a prescription's frames the last to arrive counts; those without a coded drug do not count at all.
+    """
+    accepted = accepted_prescriptions(spark, dumps_dir, drugs=(PRESCRIPTION_DRUGS_PATH, "entries"))
+    codes = F.array_distinct(F.transform(drug_quantities("$.quantity"), lambda drug: drug["drug_code"])).alias("codes")
+    last = accepted.groupBy("prescription_uuid").agg(F.max(F.struct("arrival_ts", "partition", "offset", codes))["codes"].alias("items"))
+    lists = working_table(last.where("size(items) > 0").select("items"), "drug-lists")
+    held = lists.count()
+    wanted = max(least, -(-held * per_mille // 1000))
+    # Half a prescription less keeps rounding from raising the threshold.
+    sets = FPGrowth(minSupport=(wanted - 0.5) / max(held, wanted)).fit(lists).freqItemsets
+    return sets.where((F.size("items") > 1) & (F.col("freq") >= wanted)).select(
+        F.array_sort("items").alias("drug_codes"), F.col("freq").alias("prescriptions"), (F.col("freq") / held).alias("share")
+    )
+
+
 def patients_overdue_for_refill(spark: SparkSession, dumps_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Patients whose last supply, over all facilities, ended before ``as_of`` (default: today), with their latest prescription.
 

@@ -8,11 +8,13 @@ are filled with zero, so an outage shows up as a zero rather than a gap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxstream.functions import parse_header_time
 from rxstream.functions.json_rules import as_nullable_text, field
-from rxstream.operators.fields import PRESCRIPTION_DRUGS_PATH
+from rxstream.operators.decode import with_document
+from rxstream.operators.fields import HEADER_FIELDS, PRESCRIPTION_DRUGS_PATH, TIME_FIELD, read_fields
 from rxstream.operators.keyed import latest_per_key
 from rxstream.plans import dumps as dp
 from rxstream.plans import loaders as ld
@@ -20,6 +22,10 @@ from rxstream.plans import reports as rp
 from rxstream.session import working_table
 
 
+# A year of frames of all kinds, of which only time, sender and facility are known.
+TRAFFIC = "traffic_msgs"
+
+
 def _daily_series(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, day, n``: rows per key and day, with zero for missing days from the key's first one to the last of all rows."""
     counts = rows.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("n"))
@@ -72,6 +78,30 @@ def facility_volume_forecast(spark: SparkSession, dumps_dir: str, horizon_days:
     return out.select("hmis_code", "day", F.greatest(level, F.lit(0.0)).alias("forecast"), "history_days")
 
 
+def facility_upload_sessions(spark: SparkSession, dumps_dir: str, late_s: int = 3600, pause_s: int = 1800) -> DataFrame:
+    """Bursts of late frames per facility: when they arrived, how many, and the time span of their contents.
+
+    A frame is late if it arrives more than ``late_s`` after its header time.  Late frames
+    at most ``pause_s`` apart belong to one burst; a single one is none.  Frames that
+    arrive within one stretch of ``pause_s`` are always together, so they are summed up
+    first, and only these sums are put in order.
+    """
+    rows = with_document(dp.frames(spark, dumps_dir, TRAFFIC))
+    rows = read_fields(rows, {"hmis_code": HEADER_FIELDS["hmis_code"], **TIME_FIELD})
+    rows = rows.select("topic", "partition", "offset", "hmis_code", F.unix_micros("arrival_ts").alias("arrival"), parse_header_time(F.col("_ts_text")).alias("sent"))
+    late = rows.where(F.col("arrival") - rp.ntz_seconds(F.col("sent")) * 1_000_000 > late_s * 1_000_000).distinct()
+    spans = [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("frames").alias("frames"), F.min("oldest").alias("oldest"), F.max("newest").alias("newest")]
+    stretches = late.select(
+        "hmis_code", F.floor(F.col("arrival") / (pause_s * 1_000_000)).alias("stretch"), F.col("arrival").alias("start"), F.col("arrival").alias("end"),
+        F.lit(1).alias("frames"), F.col("sent").alias("oldest"), F.col("sent").alias("newest"),
+    ).groupBy("hmis_code", "stretch").agg(*spans)
+    in_order = Window.partitionBy("hmis_code").orderBy("stretch")
+    starts = F.coalesce(F.col("start") - F.lag("end").over(in_order) > pause_s * 1_000_000, F.lit(True))
+    numbered = stretches.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_order))
+    sessions = numbered.groupBy("hmis_code", "session").agg(*spans).where("frames > 1")
+    return sessions.select("hmis_code", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "frames", "oldest", "newest")
+
+
 def facility_volume_anomalies(spark: SparkSession, dumps_dir: str, threshold: float = 3.5) -> DataFrame:
     """Facility days whose frame count per topic departs sharply from the facility's usual level.
 

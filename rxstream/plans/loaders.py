@@ -41,6 +41,7 @@ from rxstream.operators.fields import (
     DISPENSED_DRUGS_PATH,
     HEADER_FIELDS,
     PRESCRIPTION_DRUGS_PATH,
+    PRESCRIPTION_UUID_PATH,
     REGIMEN_FIELDS,
     TIME_FIELD,
     read_fields,
@@ -106,12 +107,15 @@ def _decoded(frames: DataFrame, fields: dict) -> DataFrame:
     return read_fields(d, fields).drop("doc")
 
 
-def stage_prescriptions(frames: DataFrame, carried: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+def stage_prescriptions(
+    frames: DataFrame, carried: Mapping[str, tuple[str, str]] | None = None, mended: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Prescription frames flattened into ``prescription_new`` columns with a reason.
 
     Also carries ``patient_text`` (``patientUuid`` as nullable text) for patient reports,
     and ``issue_value``: the body, kept only for frames that have a reason.  Reports that
-    need more of the body name its fields in ``carried`` (see ``read_fields``).
+    need more of the body name its fields in ``carried`` (see ``read_fields``).  ``mended``
+    replaces the texts of the time (``_ts_text``) and the UUID (``_uuid_text``) before they are read.
     """
     d = _decoded(
         frames,
@@ -120,11 +124,11 @@ def stage_prescriptions(frames: DataFrame, carried: Mapping[str, tuple[str, str]
             **REGIMEN_FIELDS,
             "prescriptions_count": (PRESCRIPTION_DRUGS_PATH, "size"),
             **TIME_FIELD,
-            "_uuid_text": ("$.prescriptionUuid", "nullable_text"),
+            "_uuid_text": (PRESCRIPTION_UUID_PATH, "nullable_text"),
             "patient_text": ("$.patientUuid", "nullable_text"),
             **(carried or {}),
         },
-    )
+    ).withColumns(dict(mended or {}))
     d = d.select(
         "*",
         parse_header_time(F.col("_ts_text")).alias("timestamp"),

@@ -429,7 +429,7 @@ def current_dispensations(spark: SparkSession, dumps_dir: str, entries: Column |
     ``entries`` reads what a report needs of the variants ``drugs``, the frame's dispensed drugs.
     """
     kept = kept_dispensations(spark, dumps_dir, **({} if entries is None else {"drugs": (DISPENSED_DRUGS_PATH, "entries")}))
-    cols = ["partition", "offset", "arrival_ts", "message_id", "hmis_code", "timestamp", "time_issue", "link_text"]
+    cols = ["partition", "offset", "arrival_ts", "message_id", "hmis_code", "regimen_code", "timestamp", "time_issue", "link_text"]
     current = latest_per_key(kept.select(*cols, *([] if entries is None else [entries.alias("drugs")])), ["message_id"])
     return current.withColumn("link", canonical_uuid(F.col("link_text")))
 

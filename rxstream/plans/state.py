@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxstream.operators.sequences import with_last_before
 from rxstream.plans import dumps as dp
 from rxstream.plans import loaders as ld
 from rxstream.plans.reports import utc_day
@@ -45,6 +46,29 @@ def dispensation_table_changes(spark: SparkSession, dumps_dir: str) -> DataFrame
     return rows.where("changed_columns IS NULL OR size(changed_columns) > 0")
 
 
+def dispensation_versions(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """Every state of each dispensation, with the time from which (``valid_from``) and until which (``valid_to``) it stood in the table.
+
+    The stored table comes before all frames; its rows have no ``valid_from``, and current
+    ones no ``valid_to``.  A frame that changes nothing starts no new state, and of frames
+    that arrive at the same moment only the last counts.
+    """
+    names = [c for c in DISPENSATION.column_names if c != DISPENSATION.key]
+    frames = ld.stage_dispensations(dp.frames(spark, dumps_dir, dp.DISPENSATIONS), dp.DUMP_RUN_TIME).where("reason IS NULL")
+    last = F.max(F.struct("partition", "offset", F.struct(*names).alias("row")))["row"].alias("row")
+    arrived = frames.groupBy("message_id", "arrival_ts").agg(last)
+    stored = DISPENSATION.select(dp.table(spark, dumps_dir, dp.DISPENSATION_STATE)).select("message_id", F.lit(None).cast("timestamp").alias("arrival_ts"), F.struct(*names).alias("row"))
+    moment = F.coalesce(F.unix_micros("arrival_ts"), F.lit(-(2**62)))
+    rows = stored.unionByName(arrived).withColumns({"moment": moment, "day": F.floor(moment / 86_400_000_000)})
+
+    before = with_last_before(rows, ["message_id"], "day", "moment", F.col("row"), "earlier")
+    changes = before.where(~F.col("row").eqNullSafe(F.col("earlier"))).drop("earlier")
+    # Backwards in time, the change before this one is the next.
+    turned = changes.withColumns({"moment": -F.col("moment"), "day": -F.col("day")})
+    following = with_last_before(turned, ["message_id"], "day", "moment", F.col("arrival_ts"), "valid_to")
+    return following.select("message_id", "row.*", F.col("arrival_ts").alias("valid_from"), "valid_to").select(*DISPENSATION.column_names, "valid_from", "valid_to")
+
+
 def replay_dispensations_daily(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Each UTC arrival day's effect when the dump is applied one day at a time, in order.
 

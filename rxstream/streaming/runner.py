@@ -116,7 +116,7 @@ def _rows(job: StreamJob, staged: DataFrame) -> DataFrame:
     return job.table.select(kept)
 
 
-def _start(frames: DataFrame, each: Callable[[DataFrame, int, str], None], checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+def start_batches(frames: DataFrame, each: Callable[[DataFrame, int, str], None], checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
     """Start a stream that hands ``each`` its micro-batches, persisted, with their number and the stream's lasting id."""
     spark = frames.sparkSession
     source: list[str] = []
@@ -176,7 +176,7 @@ def run_stream(
         finally:
             staged.unpersist()
 
-    return _start(frames, each, checkpoint, trigger)
+    return start_batches(frames, each, checkpoint, trigger)
 
 
 def run_issue_stream(
@@ -195,7 +195,7 @@ def run_issue_stream(
                 found = got if found is None else found.unionByName(got)
         with_retries(lambda: append_batch(found, target, f"{source}-{batch_id}"))
 
-    return _start(frames, each, checkpoint, trigger)
+    return start_batches(frames, each, checkpoint, trigger)
 
 
 def run_hourly_traffic(frames: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, dedupe: bool = False) -> StreamingQuery:
@@ -216,4 +216,4 @@ def run_hourly_traffic(frames: DataFrame, target: str, checkpoint: str, trigger:
     def each(batch: DataFrame, batch_id: int, source: str) -> None:
         with_retries(lambda: upsert_table(batch, target, source, batch_id))
 
-    return _start(counts, each, checkpoint, trigger, mode="update")
+    return start_batches(counts, each, checkpoint, trigger, mode="update")
