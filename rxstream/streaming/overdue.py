@@ -36,14 +36,12 @@ def follow_prescription(wait: int) -> Callable[[tuple, Iterator[pd.DataFrame], G
         sent, partition, offset, facility, answered, done = state.get if state.exists else (None, None, None, None, None, False)
         if not state.hasTimedOut:
             for rows in frames:
-                if done:
-                    continue
-                answers = rows.loc[rows["is_answer"], "arrival"]
-                if len(answers):
-                    answered = int(answers.min()) if answered is None else min(answered, int(answers.min()))
-                for row in rows[~rows["is_answer"]].sort_values(["arrival", "partition", "offset"]).head(1).itertuples():
-                    if sent is None or (row.arrival, row.partition, row.offset) < (sent, partition, offset):
-                        sent, partition, offset, facility = int(row.arrival), int(row.partition), int(row.offset), row.hmis_code
+                # Most ids have one or two frames, for which plain values are faster than selections.
+                for is_answer, *place, code in zip(*(rows[c].tolist() for c in ("is_answer", "arrival", "partition", "offset", "hmis_code"))):
+                    if is_answer:
+                        answered = place[0] if answered is None else min(answered, place[0])
+                    elif not done and (sent is None or place < [sent, partition, offset]):
+                        (sent, partition, offset), facility = place, code
         if sent is not None and not done:
             due = sent + wait
             in_time = answered is not None and answered <= due
