@@ -113,7 +113,7 @@ def nearest_vectors(
     The code is learned on at most ``sample_rows`` vectors, drawn by a hash; all are
     indexed.  Vectors that are null, zero, not finite or of another length than most
     take no part.  Rows with the query's own id are never found; repeated rows with
-    another id are.
+    another id are.  A query id given several times is searched once, by its least vector.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("is_query")).where(
@@ -128,7 +128,7 @@ def nearest_vectors(
     sample = np.array([r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()], np.float64)
     code = BinaryCode(sample, k, reach)
 
-    queries = rows.where("is_query")
+    queries = rows.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
     shards, blocks = rows.count() // SHARD_ROWS + 1, queries.count() // BLOCK_QUERIES + 1
     index = rows.select("id", "vector", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards)).alias("shard"),
                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))

@@ -87,4 +87,6 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<float>, id string, rank int")
     got = vector_search.nearest_vectors(table, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 3, 0.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0)]
+    again = vector_search.nearest_vectors(table.union(table.where("vec_id = 0")), F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    assert again == got
     assert vector_search.nearest_vectors(table.limit(0), F.col("vec_id") == 0).collect() == []
