@@ -14,7 +14,7 @@ A settings file names the job, what it reads and where its rows go:
     "kafka.bootstrap.servers" = "broker:9092"
 
     [target]                                   # one of: folder = "...", url and properties of a database,
-    url = "jdbc:postgresql://db/elmis"         # or, for the two routers, the options of a broker
+    url = "jdbc:postgresql://db/pharmacy"         # or, for the two routers, the options of a broker
     properties = { user = "loader", password = "${DB_PASSWORD}" }
 
 ``${NAME}`` stands for an environment variable, so that passwords stay out of the file.

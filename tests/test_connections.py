@@ -50,10 +50,10 @@ def written(monkeypatch):
 
 def test_rows_are_appended_in_batches(spark, written):
     rows = spark.range(1)
-    tables.append_jdbc(rows, "jdbc:postgresql://db/elmis", "prescription_new", LOGIN)
+    tables.append_jdbc(rows, "jdbc:postgresql://db/pharmacy", "prescription_new", LOGIN)
     tables.append_jdbc(rows, "jdbc:other://db", "dispensation", LOGIN, batch_size=500)
     assert written == [
-        ("jdbc:postgresql://db/elmis", "prescription_new", "append", {**LOGIN, "batchsize": "1000", "stringtype": "unspecified"}),
+        ("jdbc:postgresql://db/pharmacy", "prescription_new", "append", {**LOGIN, "batchsize": "1000", "stringtype": "unspecified"}),
         ("jdbc:other://db", "dispensation", "append", {**LOGIN, "batchsize": "500"}),
     ]
     with pytest.raises(ValueError, match="starts with jdbc:"):
