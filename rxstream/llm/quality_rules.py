@@ -149,8 +149,9 @@ def judge_quality(
         ),
         "statistics",
     )
-    known = labels.where(F.col("quality").isNotNull()).select(F.col(id_column).alias("id"), "quality")
-    measured = stats.where(~base_failed(F.col("stats"))).select("id", "stratum", "stats").join(known, "id")
+    # Copies of a label or of its document prove nothing more than one of them does.
+    known = labels.where(F.col("quality").isNotNull()).groupBy(F.col(id_column).alias("id")).agg(F.min("quality").alias("quality"))
+    measured = stats.where(~base_failed(F.col("stats"))).select("id", "stratum", "stats").join(known, "id").dropDuplicates(["id"])
     cutoffs = staged(safe_cutoffs(measured, allowed, error), "cutoffs").withColumnRenamed("stratum", "of")
     judged = stats.join(cutoffs, F.col("stratum") == F.col("of"), "left")
     broken = F.array_compact(F.array(*[
