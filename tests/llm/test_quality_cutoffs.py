@@ -15,7 +15,7 @@ def test_repeated_labels_prove_nothing_more(spark):
 
     def kept(labelled, times):
         labels = spark.createDataFrame([(i, int(i < 1000)) for i in labelled] * times, "doc_id long, quality int")
-        return {r.row.doc_id for r in judge_quality(documents, labels, ["doc_id"]).where(F.col("kept")).collect()}
+        return {r.row.doc_id for r in judge_quality(documents, labels, ["doc_id"], allowed=0.1).where(F.col("kept")).collect()}
 
     everyone = {d[0] for d in good + junk}
     few = [*range(50), *range(1000, 1010)]
