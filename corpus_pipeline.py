@@ -41,9 +41,9 @@ def drop_junk(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; repeated rows count once."""
-    groups = group_near_duplicates(documents)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("key").distinct()
+    """One document of each near-duplicate group: that with the smallest id, and the smallest key among texts that share it."""
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = group_near_duplicates(documents).groupBy("group").agg(F.min(place)["key"].alias("key"))
     return _distinct_rows(documents, F.xxhash64("doc_id", "text")).join(first, "key", "left_semi").select("row.*")
 
 

@@ -180,13 +180,14 @@ def components(links: DataFrame) -> DataFrame:
 def group_near_duplicates(
     documents: DataFrame, shingle: int = 3, radius: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row for each document: its id, ``key`` (a hash of id and text), ``fingerprint`` (16 hex digits) and ``component_id``.
+    """One row for each document: its id, ``key`` (a hash of id and text), ``fingerprint`` (16 hex digits), ``component_id`` and ``group``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is
     the smallest id that links lead to.  Words are parted by ASCII white space and A-Z
     count as lower case.  Null and blank texts have fingerprint 0, which links like any
     other.  Rows without an id never name a component; one of only such rows has a
-    null ``component_id``.
+    null ``component_id``.  ``group`` is never null and tells components apart also where
+    they hold the same ids.
     """
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +200,15 @@ def group_near_duplicates(
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct")
     labels = components(staged(link_fingerprints(distinct, radius), "close"))
     linked = distinct.join(labels, F.col("fingerprint") == F.col("node")).select("fingerprint", "first_id", "label")
-    smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    renamed = linked.join(smallest, "label").select("fingerprint", "component_id")
-    firsts = distinct.join(renamed, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"), F.min("fingerprint").alias("group"))
+    renamed = linked.join(smallest, "label").select("fingerprint", "component_id", "group")
+    firsts = distinct.join(renamed, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("group", "fingerprint").alias("group")
+    )
     # Read back as a table, so that Spark can split the join where many documents share a fingerprint.
     firsts = staged(firsts, "components")
     return prints.join(firsts, "fingerprint").select(
-        F.col("id").alias(id_column), "key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        F.col("id").alias(id_column), "key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group"
     )
 
 
