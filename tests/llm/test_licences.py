@@ -82,3 +82,37 @@ def test_published_texts_are_recognised(spark):
     expected = [[name] for name in names]
     assert licences_of(spark, *texts) == expected
     assert licences_of(spark, *[commented(t, " *") for t in texts]) == expected
+
+
+STATEMENTS = [
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("The code is released under the MIT License.", ["MIT"]),
+    ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0+ */", ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0)", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: LGPL-3.0-or-later", ["LGPL-3.0-or-later"]),
+    ("Released under the GNU Affero General Public License v3.0.", ["AGPL-3.0-only"]),
+    ("Foo is distributed under the terms of the GNU GPLv3 or later.", ["GPL-3.0-or-later"]),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\n"
+     "version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+     "copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("To the extent possible under law, Some Name has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+    ("The photos are available under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported Licence.", ["CC-BY-NC-SA-3.0"]),
+    ("This tool is not released under the MIT License.", None),
+    ("This tool is not\nreleased under the MIT License.", None),
+    ("This tool isn't licensed under the Apache License 2.0.", None),
+    ("The tool was previously released under the MIT License.", None),
+    ("Code released under the MIT License is common.", None),
+    ("The library is released under the mitigation plan.", None),
+    ("SPDX-License-Identifier is a tag for files", None),
+]
+
+
+def test_statements_within_sentences_and_tags(spark):
+    texts, expected = zip(*STATEMENTS)
+    got = [x and sorted(x) for x in licences_of(spark, *texts)]
+    assert dict(zip(texts, got)) == dict(zip(texts, expected))
