@@ -140,7 +140,7 @@ def judge_quality(
     ``labels`` has the ids with their ``quality``.  A document goes if it fails the base rules
     or breaks a rule of its stratum (``broken`` lists these); strata with too few labelled
     documents to prove a cutoff have only the base rules.  Null and empty texts have no
-    words and fail.  A null stratum is a stratum of its own.
+    words and fail.  A null stratum counts as an empty one.
     """
     stats = staged(
         documents.select(

@@ -152,7 +152,7 @@ def judge_urls(
         .mapInArrow(_sweep, f"id {id_type}, host string, path string, copies long, length int, rule string, verdict string")
     )
     best = swept.groupBy("id", "host", "path", "copies").agg(
-        F.max(F.when(F.col("rule").isNotNull(), F.struct("length", (-F.length(F.substring_index("rule", "/", 1))).alias("x"), "rule", "verdict"))).alias("best")
+        F.max(F.when(F.col("rule").isNotNull(), F.struct("length", F.length(F.substring_index("rule", "/", 1)).alias("host_length"), "rule", "verdict"))).alias("best")
     )
     return best.select(
         F.col("id").alias(id_column), "host", "path", F.col("best.rule").alias("rule"),

@@ -80,6 +80,12 @@ def test_odd_urls(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_of_equally_long_rules_the_longer_host_decides(spark):
+    rules = spark.createDataFrame([("a.org", "/", "block"), ("org", "/xy", "allow")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://a.org/xyz"), (2, "http://b.org/xyz")], "page_id long, url string")
+    assert {r.page_id: r.rule for r in url_filter.judge_urls(pages, rules).collect()} == {1: "a.org/", 2: "org/xy"}
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     # Made up for the test: ties at the same distance, copies, and vectors that take no part.
