@@ -16,10 +16,10 @@ from rxstream.plans import message_queries as mq
 from rxstream.plans import reports as rp
 from rxstream.plans import state as st
 from rxstream.plans.tables import DISPENSATION, PRESCRIPTION_NEW
-from rxstream.sinks.tables import compact_table, merge_statement, read_appended, read_table, upsert_table, written_batches
+from rxstream.sinks.tables import compact_table, merge_statement, read_appended, read_table, read_topic_folders, upsert_table, written_batches
 from rxstream.sources.frames import FRAME_SCHEMA
 from rxstream.streaming import queries as sq
-from rxstream.streaming.runner import run_stream, stream_jobs, with_retries
+from rxstream.streaming.runner import run_issue_stream, run_stream, stream_jobs, with_retries
 
 from conftest import make_frames
 
@@ -159,6 +159,25 @@ def _stream_of(spark, values, folder):
 GOOD = json.dumps({"msh": {"timestamp": "2026-01-01 10:00:00"}, "prescriptionUuid": "00000000-0000-0000-0000-000000000001"})
 
 
+def test_a_routed_batch_has_few_files_however_many_partitions_the_stream_has(spark, tmp_path):
+    body = json.dumps({"msh": {"hmisCode": "100"}})  # made up for the test
+    frames = _stream_of(spark, [body] * 200, f"{tmp_path}/in")
+    run_stream(stream_jobs()["route_prescriptions"], frames, f"{tmp_path}/out", f"{tmp_path}/checkpoint", dedupe=True).awaitTermination()
+    assert read_topic_folders(spark, f"{tmp_path}/out").count() == 200
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 1
+
+
+def test_issue_stream_looks_at_each_frame_once_for_all_jobs(spark, tmp_path):
+    jobs = stream_jobs()
+    frames = _stream_of(spark, [GOOD, "not json", "nor this"], f"{tmp_path}/in")
+    query = run_issue_stream({"prescriptions": [jobs["load_prescriptions"], jobs["route_prescriptions"]]}, frames,
+                             f"{tmp_path}/out", f"{tmp_path}/checkpoint", dedupe=True)
+    query.awaitTermination()
+    assert [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]] == [3]
+    found = read_appended(spark, f"{tmp_path}/out", "job string, offset bigint").collect()
+    assert {tuple(r) for r in found if r.offset > 0} == {(job, i) for job in ("load_prescriptions", "route_prescriptions") for i in (1, 2)}
+
+
 def test_fail_fast_stream_stops_and_writes_nothing(spark, tmp_path):
     query = run_stream(stream_jobs()["load_prescriptions"], _stream_of(spark, [GOOD, "not json"], f"{tmp_path}/in"),
                        f"{tmp_path}/out", f"{tmp_path}/checkpoint", on_error=None)
