@@ -16,7 +16,16 @@ from rxstream.plans import message_queries as mq
 from rxstream.plans import reports as rp
 from rxstream.plans import state as st
 from rxstream.plans.tables import DISPENSATION, PRESCRIPTION_NEW
-from rxstream.sinks.tables import compact_table, merge_statement, read_appended, read_table, read_topic_folders, upsert_table, written_batches
+from rxstream.sinks.tables import (
+    compact_table,
+    merge_statement,
+    read_appended,
+    read_table,
+    read_topic_folders,
+    topic_folder_batch,
+    upsert_table,
+    written_batches,
+)
 from rxstream.sources.frames import FRAME_SCHEMA
 from rxstream.streaming import queries as sq
 from rxstream.streaming.runner import run_issue_stream, run_stream, stream_jobs, with_retries
@@ -167,6 +176,18 @@ def test_a_routed_batch_has_few_files_however_many_partitions_the_stream_has(spa
     assert len(list((tmp_path / "out").rglob("*.parquet"))) == 1
 
 
+def test_small_payloads_for_many_topics_are_written_by_several_tasks(spark, tmp_path):
+    routed = spark.range(400).selectExpr("concat('h-', id % 40, '_m-PR') AS topic", "string(id) AS value").persist()
+    for _ in range(2):  # a repeated batch replaces itself, also the one that made the folder
+        topic_folder_batch(routed, f"{tmp_path}/out", "first")
+        assert rows(read_topic_folders(spark, f"{tmp_path}/out")) == rows(routed)
+        files = [file.name for file in (tmp_path / "out").rglob("*.parquet")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
+    topic_folder_batch(routed.where("value = '7'"), f"{tmp_path}/out", "second")
+    assert read_topic_folders(spark, f"{tmp_path}/out").count() == 401
+    routed.unpersist()
+
+
 def test_issue_stream_looks_at_each_frame_once_for_all_jobs(spark, tmp_path):
     jobs = stream_jobs()
     frames = _stream_of(spark, [GOOD, "not json", "nor this"], f"{tmp_path}/in")
