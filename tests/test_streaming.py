@@ -188,6 +188,19 @@ def test_small_payloads_for_many_topics_are_written_by_several_tasks(spark, tmp_
     routed.unpersist()
 
 
+def test_a_batch_is_kept_once_while_its_rows_are_delivered(spark, tmp_path):
+    def persisted():
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    kept, before = [], persisted()
+
+    def deliver(batch):
+        kept.append((batch.count(), len(persisted() - before)))
+
+    run_stream(stream_jobs()["load_prescriptions"], _stream_of(spark, [GOOD], f"{tmp_path}/in"), deliver, f"{tmp_path}/checkpoint").awaitTermination()
+    assert kept == [(1, 1)]
+
+
 def test_issue_stream_looks_at_each_frame_once_for_all_jobs(spark, tmp_path):
     jobs = stream_jobs()
     frames = _stream_of(spark, [GOOD, "not json", "nor this"], f"{tmp_path}/in")
