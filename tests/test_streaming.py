@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -212,6 +213,19 @@ def test_issue_stream_looks_at_each_frame_once_for_all_jobs(spark, tmp_path):
     assert {tuple(r) for r in found if r.offset > 0} == {(job, i) for job in ("load_prescriptions", "route_prescriptions") for i in (1, 2)}
 
 
+def test_small_states_take_little_disk(spark, tmp_path):
+    local = Path(spark.sparkContext._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf()))
+    taken = []
+
+    def deliver(batch):
+        batch.count()
+        taken.append(sum(file.stat().st_blocks * 512 for file in local.rglob("MANIFEST-*")))
+
+    frames = _stream_of(spark, [GOOD], f"{tmp_path}/in")
+    run_stream(stream_jobs()["load_prescriptions"], frames, deliver, f"{tmp_path}/checkpoint", dedupe=True).awaitTermination()
+    assert 0 < taken[0] < 2_000_000
+
+
 def test_fail_fast_stream_stops_and_writes_nothing(spark, tmp_path):
     query = run_stream(stream_jobs()["load_prescriptions"], _stream_of(spark, [GOOD, "not json"], f"{tmp_path}/in"),
                        f"{tmp_path}/out", f"{tmp_path}/checkpoint", on_error=None)
