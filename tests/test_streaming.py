@@ -226,6 +226,20 @@ def test_small_states_take_little_disk(spark, tmp_path):
     assert 0 < taken[0] < 2_000_000
 
 
+def test_a_loader_looks_for_copies_among_columns_instead_of_bodies(spark, tmp_path):
+    """Copies count once, with a body or without; what is shuffled to find them has been staged."""
+    values = [(GOOD, 0), (GOOD, 0), (GOOD, 1), (None, 2), (None, 2), ("", 3), ("not json", 4), ("not json", 4)]  # made up for the test
+    make_frames(spark, [(value, "prescriptions", 0, offset) for value, offset in values]).coalesce(1).write.parquet(f"{tmp_path}/in")
+    frames = spark.readStream.schema(FRAME_SCHEMA).parquet(f"{tmp_path}/in")
+    query = run_stream(stream_jobs()["load_prescriptions"], frames, f"{tmp_path}/out", f"{tmp_path}/checkpoint", f"{tmp_path}/issues", dedupe=True)
+    query.awaitTermination()
+    assert read_appended(spark, f"{tmp_path}/out", PRESCRIPTION_NEW.ddl).count() == 2
+    issues = read_appended(spark, f"{tmp_path}/issues/job=load_prescriptions", "offset bigint, reason string, value string")
+    assert rows(issues) == Counter([(2, "malformed_json", None), (3, "missing_timestamp", ""), (4, "malformed_json", "not json")])
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and plan.find("Exchange") < plan.rfind("Generate")
+
+
 def test_fail_fast_stream_stops_and_writes_nothing(spark, tmp_path):
     query = run_stream(stream_jobs()["load_prescriptions"], _stream_of(spark, [GOOD, "not json"], f"{tmp_path}/in"),
                        f"{tmp_path}/out", f"{tmp_path}/checkpoint", on_error=None)
