run_all_streams: read a table of one batch without grouping its rows

Symptom: The report of run_all_streams shuffled and grouped every row of each upserted table to count it.
Evidence: Rows were grouped by key to find each key's last batch, even where the table has a single batch, which holds a key once. Opening an appended table also ran a job to find out columns that the caller names.
Fix: A table of one batch, as after a backfill or compact_table, is read as it is; appended tables are opened with the caller's columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3023 -> 1930 s, shuffle 6.67 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 12.96 -> 12.11 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 13849 -> 10720 s, shuffle 40.07 -> 34.08 GB, spill 0.00 -> 0.00 GB, read 60.64 -> 59.49 GB, longest task 201 -> 124 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 2784 -> 2538 s, shuffle 6.67 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 12.09 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -64,9 +64,15 @@ def upsert_table(rows: DataFrame, root: str, source: str, batch_id: int = 0) ->
 
 
 def read_table(spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> DataFrame:
-    """The current rows of an upserted table: for each ``key`` the one of the last batch (an empty frame of ``schema`` if there is none)."""
-    if not written_batches(spark, root):
+    """The current rows of an upserted table: for each ``key`` the one of the last batch (an empty frame of ``schema`` if there is none).
+
+    A batch holds one row per key at most, so the rows of a single batch, as after a backfill or ``compact_table``, are read as they are.
+    """
+    names = written_batches(spark, root)
+    if not names:
         return spark.createDataFrame([], schema)
+    if len(names) == 1:
+        return spark.read.schema(schema).parquet(f"{root}/{BATCH_COLUMN}={names[0]}")
     rows = spark.read.schema(f"{schema}, {BATCH_COLUMN} string").parquet(root)
     values = [c for c in rows.columns if c not in (*key, BATCH_COLUMN)]
     last = rows.groupBy(*key).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("last"))
@@ -96,7 +102,7 @@ def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     cols = [c.split()[0] for c in schema.split(",")]
-    return spark.read.parquet(root).select(*cols)
+    return spark.read.schema(schema).parquet(root).select(*cols)
 
 
 def topic_folder_batch(routed: DataFrame, root: str, batch: str | None = None) -> None:

@@ -18,6 +18,7 @@ from rxstream.plans import reports as rp
 from rxstream.plans import state as st
 from rxstream.plans.tables import DISPENSATION, PRESCRIPTION_NEW
 from rxstream.sinks.tables import (
+    append_batch,
     compact_table,
     merge_statement,
     read_appended,
@@ -159,6 +160,28 @@ def test_an_unfinished_batch_is_written_again(spark, tmp_path):
     assert read_table(spark, str(tmp_path), SCHEMA, ["message_id"]).collect() == [("a", "x")]
 
 
+def test_a_table_of_one_batch_is_read_as_it_is(spark, tmp_path):
+    def read():
+        found = read_table(spark, f"{tmp_path}/upserted", SCHEMA, ["message_id"])
+        return found, found._jdf.queryExecution().executedPlan().toString()
+
+    upsert_table(spark.createDataFrame([("a", "x"), (None, "y"), ("", None)], SCHEMA), f"{tmp_path}/upserted", "one", 0)
+    found, plan = read()
+    assert "Aggregate" not in plan and rows(found) == Counter([("a", "x"), (None, "y"), ("", None)])
+    upsert_table(spark.createDataFrame([(None, "z")], SCHEMA), f"{tmp_path}/upserted", "one", 1)
+    found, plan = read()
+    assert "Aggregate" in plan and rows(found) == Counter([("a", "x"), (None, "z"), ("", None)])
+
+
+def test_an_appended_table_is_opened_without_a_job(spark, tmp_path):
+    append_batch(spark.createDataFrame([("a", "x")], SCHEMA), str(tmp_path), "one")
+    group = f"open {tmp_path}"
+    spark.sparkContext.setJobGroup(group, group)
+    found = read_appended(spark, str(tmp_path), SCHEMA)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    assert found.collect() == [("a", "x")]
+
+
 def _stream_of(spark, values, folder):
     """A stream of made-up prescriptions, one for each value."""
     make_frames(spark, [(v, "prescriptions", 0, i) for i, v in enumerate(values)]).coalesce(1).write.parquet(folder)
